@@ -34,13 +34,13 @@ def utf16_length(c: Column) -> Column:
 
 
 # Integer text: optional sign and ASCII digits only, nothing around them.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 # Leading and trailing characters up to U+0020, which JVM double parsing skips.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # Decimal or exponent form with an optional float/double type suffix.
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
-_NAN_TEXT = r"^[+-]?NaN$"
-_INF_TEXT = r"^[+-]?Infinity$"
+_DOUBLE_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
+_NAN_TEXT = r"\A[+-]?NaN\z"
+_INF_TEXT = r"\A[+-]?Infinity\z"
 
 
 def parse_int(c: Column) -> Column:
@@ -63,7 +63,7 @@ def parse_double(c: Column) -> Column:
     """
     t = F.regexp_replace(c, _EDGE_CONTROL, "")
     return F.coalesce(
-        F.when(t.rlike(_DOUBLE_TEXT), F.regexp_replace(t, "[fFdD]$", "").try_cast("double"))
+        F.when(t.rlike(_DOUBLE_TEXT), F.regexp_replace(t, "[fFdD]\\z", "").try_cast("double"))
         .when(t.rlike(_NAN_TEXT), F.lit(float("nan")))
         .when(t.rlike(_INF_TEXT),
               F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))

@@ -1,0 +1 @@
+"""Writers: partitioned JSON, report text, database tables and merged stores."""
