@@ -65,3 +65,9 @@ def raw_log_location_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "ingest")
     log_path, _ = ingest_log(log_lines(spark, tables_dir), out)
     return reports.location_report(spark.read.parquet(log_path))
+
+
+def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the raw lines into a new folder and return the typed log read back."""
+    log_path, _ = ingest_log(log_lines(spark, tables_dir), new_work_dir(spark, "ingest"))
+    return spark.read.parquet(log_path)

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.ids import has_device_id
 from adpulse.operators import geo, identity, profiles, tags
 from adpulse.plans.reports import app_dictionary, published_app_dictionary
 from adpulse.sources.dictionaries import scan_stopwords
+from adpulse.schema import USER_ID_COLUMNS
 from adpulse.sources.tables import read_ad_log, read_table
 
 
@@ -188,3 +190,12 @@ def identity_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_edges(read_ad_log(spark, tables_dir))
+
+
+def filter_has_device_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``[sessionid, *id columns]`` of rows where some device ID column is not empty.
+
+    This is the literal test that reaches the Parquet scan; rows whose only
+    IDs are white space pass it and are dropped later by the blank test.
+    """
+    return read_ad_log(spark, tables_dir).where(has_device_id()).select("sessionid", *USER_ID_COLUMNS)

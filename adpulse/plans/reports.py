@@ -61,3 +61,10 @@ def approx_users_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_users_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_users_by_app(read_ad_log(spark, tables_dir),
                                        app_dictionary(spark, tables_dir))
+
+
+def scan_log_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed log, also exposed to SQL as the temporary view ``log``."""
+    log = read_ad_log(spark, tables_dir)
+    log.createOrReplaceTempView("log")
+    return spark.table("log")
