@@ -6,7 +6,7 @@ event is bucketed into one with plain arithmetic on longs (no per-row codec).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Inclusive bounds of the national bounding box, in decimal degrees.
@@ -35,33 +35,35 @@ def _axis_cell(value: Column, offset: float, span: float) -> Column:
     return F.least(scaled.cast("long"), F.lit(_CELL_MAX).cast("long"))
 
 
-def _spread_bits(v: Column) -> Column:
-    """Move bit i of a 20-bit value to bit 2i (Morton spreading)."""
-    for shift, mask in (
-        (16, 0x0000FFFF0000FFFF),
-        (8, 0x00FF00FF00FF00FF),
-        (4, 0x0F0F0F0F0F0F0F0F),
-        (2, 0x3333333333333333),
-        (1, 0x5555555555555555),
-    ):
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+def _interleave(x: Column, y: Column) -> Column:
+    """The 40-bit code with bit i of ``x`` at 2i+1 and bit i of ``y`` at 2i."""
+    code = None
+    for i in range(_CELL_BITS):
+        bits = (F.shiftleft(F.shiftright(x, i).bitwiseAND(F.lit(1)), 2 * i + 1)
+                .bitwiseOR(F.shiftleft(F.shiftright(y, i).bitwiseAND(F.lit(1)), 2 * i)))
+        code = bits if code is None else code.bitwiseOR(bits)
+    return code
 
 
-def geohash8(longitude: Column, latitude: Column) -> Column:
-    """The 8-character geohash of a point inside the bounding box.
+def with_geohash(df: DataFrame, longitude: str = "longitude", latitude: str = "latitude",
+                 out: str = "geohash") -> DataFrame:
+    """Add the 8-character geohash of each in-box point as column ``out``.
 
     Each axis is cut into 2^20 cells; bits are interleaved from the top with
     longitude first, then written five at a time in the geohash alphabet.
-    Callers apply :func:`in_bounding_box` first, so no NULL reaches ``least``.
+    The cell numbers and the code are separate projections, so each is
+    computed once per row and the generated code stays small.  Callers apply
+    :func:`in_bounding_box` first, so no NULL or NaN reaches ``least``.
     """
-    x = _axis_cell(longitude, 180.0, 360.0)
-    y = _axis_cell(latitude, 90.0, 180.0)
-    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
+    cells = df.withColumns({
+        "_gx": _axis_cell(F.col(longitude), 180.0, 360.0),
+        "_gy": _axis_cell(F.col(latitude), 90.0, 180.0),
+    })
+    coded = cells.withColumn("_gcode", _interleave(F.col("_gx"), F.col("_gy")))
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
-        alphabet.substr((F.shiftright(code, 35 - 5 * k).bitwiseAND(F.lit(31)) + 1).cast("int"),
-                        F.lit(1))
+        alphabet.substr((F.shiftright(F.col("_gcode"), 35 - 5 * k).bitwiseAND(F.lit(31)) + 1)
+                        .cast("int"), F.lit(1))
         for k in range(8)
     ]
-    return F.concat(*chars)
+    return coded.withColumn(out, F.concat(*chars)).drop("_gx", "_gy", "_gcode")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.geo import geohash8, in_bounding_box
+from adpulse.functions.geo import in_bounding_box, with_geohash
 from adpulse.functions.text import not_blank, parse_double
 from adpulse.operators.joins import is_small
 
@@ -31,7 +31,7 @@ def filter_geo_bbox(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> D
 
 def assign_geo_cells(located: DataFrame) -> DataFrame:
     """Add ``geohash``, the 8-character cell of each in-box point."""
-    return located.withColumn("geohash", geohash8(F.col("longitude"), F.col("latitude")))
+    return with_geohash(located)
 
 
 def lookup_business_areas(cells: DataFrame, area_cache: DataFrame,
@@ -113,25 +113,39 @@ def refresh_area_cache(cells: DataFrame, area_cache: DataFrame, extracted: DataF
     return kept.unionByName(resolved)
 
 
-def cell_areas(cells: DataFrame, area_cache: DataFrame, extracted: DataFrame) -> DataFrame:
+class CellAreas:
+    """Areas per used cell, with a size bound known without scanning the log.
+
+    Every row comes from a cache row or a stored answer, so the table is no
+    larger than those two together; ``small`` says whether that bound fits a
+    broadcast.
+    """
+
+    def __init__(self, frame: DataFrame, small: bool):
+        self.frame = frame
+        self.small = small
+
+
+def cell_areas(cells: DataFrame, area_cache: DataFrame, extracted: DataFrame) -> CellAreas:
     """``[geohash, areas]`` for each used cell: the non-empty cached list, else
     the stored answer's list; cells with neither are left out."""
-    used = cells.select("geohash").distinct()
     cache = area_cache.select("geohash", F.col("areas").alias("_cached"))
     answers = extracted.select("geohash", F.col("areas").alias("_answer"))
+    small = is_small(cache.unionByName(answers.withColumnRenamed("_answer", "_cached")))
+    used = cells.select("geohash").distinct()
     areas = F.when(~_missing(F.col("_cached")), F.col("_cached")).otherwise(F.col("_answer"))
-    return (used.join(cache, "geohash", "left").join(answers, "geohash", "left")
-            .select("geohash", areas.alias("areas"))
-            .where(F.col("areas").isNotNull() & (F.size("areas") > 0)))
+    frame = (used.join(cache, "geohash", "left").join(answers, "geohash", "left")
+             .select("geohash", areas.alias("areas"))
+             .where(F.col("areas").isNotNull() & (F.size("areas") > 0)))
+    return CellAreas(frame, small)
 
 
-def _join_cells(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    if is_small(areas):
-        areas = F.broadcast(areas)
-    return rows.join(areas, "geohash", "inner")
+def _join_cells(rows: DataFrame, areas: CellAreas) -> DataFrame:
+    side = F.broadcast(areas.frame) if areas.small else areas.frame
+    return rows.join(side, "geohash", "inner")
 
 
-def business_area_tags(cells: DataFrame, areas: DataFrame, keys: list[str]) -> DataFrame:
+def business_area_tags(cells: DataFrame, areas: CellAreas, keys: list[str]) -> DataFrame:
     """``[*keys, tag, weight]``: one row per non-blank area of each event's cell."""
     joined = _join_cells(cells.select(*keys, "geohash"), areas)
     return (joined.select(*keys, F.explode("areas").alias("tag"))
@@ -139,7 +153,7 @@ def business_area_tags(cells: DataFrame, areas: DataFrame, keys: list[str]) -> D
             .withColumn("weight", F.lit(1)))
 
 
-def business_area_tag_counts(cells: DataFrame, areas: DataFrame, key: str) -> DataFrame:
+def business_area_tag_counts(cells: DataFrame, areas: CellAreas, key: str) -> DataFrame:
     """``[key, tag, weight]`` summed per key and tag.
 
     Rows are first counted per (key, cell), so the join with the cell areas

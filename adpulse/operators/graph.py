@@ -46,26 +46,35 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("hi", F.col("_m").alias("lo"))).distinct()
 
 
-def _same_edges(a: DataFrame, a_count: int, b: DataFrame, b_count: int) -> bool:
-    if a_count != b_count:
-        return False
+def _fingerprint(e: DataFrame) -> tuple[int, int]:
+    """Edge count and an order-independent 64-bit hash sum, in one pass."""
+    row = e.agg(F.count(F.lit(1)).alias("n"),
+                F.coalesce(F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")), F.lit(0))
+                .alias("h")).collect()[0]
+    return int(row["n"]), int(row["h"])
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Exact set equality of two distinct edge sets of equal size."""
     return b.join(a, ["hi", "lo"], "left_anti").limit(1).count() == 0
 
 
 def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``[hi, lo]``: every non-minimal vertex linked to its component's smallest ID.
 
-    Raises when the edge set has not converged after ``max_rounds`` rounds.
+    A round ends with one checkpoint and one fingerprint pass; only when the
+    fingerprint repeats is the edge set compared exactly.  Raises when the
+    edge set has not converged after ``max_rounds`` rounds.
     """
     checkpoint_dir(edges.sparkSession)
     e = _undirected(edges).checkpoint()
-    n = e.count()
+    fp = _fingerprint(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        m = nxt.count()
-        if _same_edges(e, n, nxt, m):
+        nfp = _fingerprint(nxt)
+        if nfp == fp and _same_edges(e, nxt):
             return nxt
-        e, n = nxt, m
+        e, fp = nxt, nfp
     raise RuntimeError("connected components did not converge in {} rounds".format(max_rounds))
 
 

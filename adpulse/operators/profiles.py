@@ -17,7 +17,7 @@ from adpulse.operators.graph import attach_component
 PREVIEW_ROWS = 20
 
 
-def event_tag_rows(events: DataFrame, stopwords: DataFrame, areas: DataFrame | None,
+def event_tag_rows(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas | None,
                    located: DataFrame | None, key: str = "user_id",
                    generators=tags.DEFAULT_GENERATORS) -> DataFrame:
     """``[key, tag, weight]``: every tag occurrence of every event, weight 1.
@@ -31,7 +31,7 @@ def event_tag_rows(events: DataFrame, stopwords: DataFrame, areas: DataFrame | N
     return rows
 
 
-def user_profiles(events: DataFrame, stopwords: DataFrame, areas: DataFrame | None,
+def user_profiles(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas | None,
                   located: DataFrame | None, key: str = "user_id",
                   generators=tags.DEFAULT_GENERATORS) -> DataFrame:
     """``[key, tag, weight]``: occurrences summed per key and tag.

@@ -22,7 +22,7 @@ class ProfileInputs:
     events: DataFrame          # identified events: user_id + generator inputs (+ _dict_name)
     stopwords: DataFrame       # [word]
     located: DataFrame | None  # [user_id, longitude, latitude, geohash] of in-box events
-    areas: DataFrame | None    # [geohash, areas] for used cells
+    areas: geo.CellAreas | None  # [geohash, areas] for used cells, with its size bound
 
 
 def stopword_set(spark: SparkSession, tables_dir: str) -> DataFrame:
