@@ -9,16 +9,15 @@ from test_measures_and_reports import log_rows
 def test_unified_profiles_count_each_event_once(spark):
     # made-up identifiers: events {A, B}, {B, C} and {D}, each with one province tag
     log = log_rows(spark, [{"imei": "A", "mac": "B", "provincename": "t"},
-                           {"imei": "B", "mac": "C", "provincename": "t"},
+                           {"mac": "B", "androidid": "C", "provincename": "t"},
                            {"imei": "D", "provincename": "t"}])
     events = identity.identified_events(log)
     prof = profiles.user_profiles(events, spark.createDataFrame([], "word string"), None, None,
                                   generators=(tags.PROVINCE,))
     comps = graph.connected_components(identity.identity_edges(log))
     got = {(r.component, r.tag): r.weight for r in profiles.unified_profiles(prof, comps).collect()}
-    assert got == {("IM: A", "ZPt"): 2, ("IM: A", "IM: A"): 0, ("IM: A", "IM: B"): 0,
-                   ("IM: A", "MC: B"): 0, ("IM: A", "MC: C"): 0,
-                   ("IM: D", "ZPt"): 1, ("IM: D", "IM: D"): 0}
+    assert got == {("AD: C", "ZPt"): 2, ("AD: C", "AD: C"): 0, ("AD: C", "IM: A"): 0,
+                   ("AD: C", "MC: B"): 0, ("IM: D", "ZPt"): 1, ("IM: D", "IM: D"): 0}
 
 
 def test_colliding_strings_stay_apart(spark):
