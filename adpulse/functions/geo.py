@@ -52,8 +52,9 @@ def with_geohash(df: DataFrame, longitude: str = "longitude", latitude: str = "l
     Each axis is cut into 2^20 cells; bits are interleaved from the top with
     longitude first, then written five at a time in the geohash alphabet.
     The cell numbers and the code are separate projections, so each is
-    computed once per row and the generated code stays small.  Callers apply
-    :func:`in_bounding_box` first, so no NULL or NaN reaches ``least``.
+    computed once per row and the generated code stays small.  A NULL
+    coordinate gives a NULL cell; callers apply :func:`in_bounding_box`
+    first (or blank out-of-box points), so no NaN reaches the arithmetic.
     """
     cells = df.withColumns({
         "_gx": _axis_cell(F.col(longitude), 180.0, 360.0),
@@ -66,4 +67,5 @@ def with_geohash(df: DataFrame, longitude: str = "longitude", latitude: str = "l
                         .cast("int"), F.lit(1))
         for k in range(8)
     ]
-    return coded.withColumn(out, F.concat(*chars)).drop("_gx", "_gy", "_gcode")
+    known = F.col(longitude).isNotNull() & F.col(latitude).isNotNull()
+    return coded.withColumn(out, F.when(known, F.concat(*chars))).drop("_gx", "_gy", "_gcode")

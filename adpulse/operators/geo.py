@@ -34,6 +34,20 @@ def assign_geo_cells(located: DataFrame) -> DataFrame:
     return with_geohash(located)
 
 
+def with_cells(events: DataFrame) -> DataFrame:
+    """Add ``geohash`` to every event: its cell when inside the box, else NULL.
+
+    Unlike :func:`filter_geo_bbox` no event is dropped, so tag jobs can read
+    the log once and treat the cell as one more item of the event.
+    """
+    lon, lat = parse_double(F.col("long")), parse_double(F.col("lat"))
+    parsed = events.withColumns({"_lon": lon, "_lat": lat})
+    inside = in_bounding_box(F.col("_lon"), F.col("_lat"))
+    boxed = parsed.withColumns({"_lon": F.when(inside, F.col("_lon")),
+                                "_lat": F.when(inside, F.col("_lat"))})
+    return with_geohash(boxed, "_lon", "_lat", "geohash").drop("_lon", "_lat")
+
+
 def lookup_business_areas(cells: DataFrame, area_cache: DataFrame,
                           keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
     """``[*keep, geohash, areas]``: the cached areas of each event's cell, unchanged.
@@ -114,7 +128,7 @@ def refresh_area_cache(cells: DataFrame, area_cache: DataFrame, extracted: DataF
 
 
 class CellAreas:
-    """Areas per used cell, with a size bound known without scanning the log.
+    """Business areas per map cell, with a size bound known without scanning the log.
 
     Every row comes from a cache row or a stored answer, so the table is no
     larger than those two together; ``small`` says whether that bound fits a
@@ -126,15 +140,16 @@ class CellAreas:
         self.small = small
 
 
-def cell_areas(cells: DataFrame, area_cache: DataFrame, extracted: DataFrame) -> CellAreas:
-    """``[geohash, areas]`` for each used cell: the non-empty cached list, else
-    the stored answer's list; cells with neither are left out."""
+def cell_areas(area_cache: DataFrame, extracted: DataFrame) -> CellAreas:
+    """``[geohash, areas]``: the non-empty cached list of a cell, else the
+    stored answer's list; cells with neither, or with only empty lists, are
+    left out.  Built from the cache and the answers alone.
+    """
     cache = area_cache.select("geohash", F.col("areas").alias("_cached"))
     answers = extracted.select("geohash", F.col("areas").alias("_answer"))
     small = is_small(cache.unionByName(answers.withColumnRenamed("_answer", "_cached")))
-    used = cells.select("geohash").distinct()
     areas = F.when(~_missing(F.col("_cached")), F.col("_cached")).otherwise(F.col("_answer"))
-    frame = (used.join(cache, "geohash", "left").join(answers, "geohash", "left")
+    frame = (cache.join(answers, "geohash", "full")
              .select("geohash", areas.alias("areas"))
              .where(F.col("areas").isNotNull() & (F.size("areas") > 0)))
     return CellAreas(frame, small)
@@ -151,16 +166,3 @@ def business_area_tags(cells: DataFrame, areas: CellAreas, keys: list[str]) -> D
     return (joined.select(*keys, F.explode("areas").alias("tag"))
             .where(not_blank(F.col("tag")))
             .withColumn("weight", F.lit(1)))
-
-
-def business_area_tag_counts(cells: DataFrame, areas: CellAreas, key: str) -> DataFrame:
-    """``[key, tag, weight]`` summed per key and tag.
-
-    Rows are first counted per (key, cell), so the join with the cell areas
-    and the explode see one row per distinct pair instead of one per event.
-    """
-    per_cell = cells.groupBy(key, "geohash").agg(F.count(F.lit(1)).alias("_n"))
-    joined = _join_cells(per_cell, areas)
-    return (joined.select(key, "_n", F.explode("areas").alias("tag"))
-            .where(not_blank(F.col("tag")))
-            .groupBy(key, "tag").agg(F.sum("_n").alias("weight")))

@@ -11,41 +11,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.text import not_blank
 from adpulse.operators import geo, tags
 from adpulse.operators.graph import attach_component
 
 PREVIEW_ROWS = 20
 
 
+def _join_areas(rows: DataFrame, areas: geo.CellAreas, cell_col: str, spread: list[str]) -> DataFrame:
+    """Left-join ``areas`` on ``cell_col``; rows without a cell keep ``areas`` NULL.
+
+    A proven-small area table is broadcast.  Otherwise both sides shuffle on
+    the cell, and rows without one get a join key that matches nothing and
+    hashes by ``spread``, so they spread over all partitions instead of
+    piling up under a single NULL key.
+    """
+    side = areas.frame.select(F.col("geohash").alias("_cellkey"), "areas")
+    if areas.small:
+        keyed = rows.withColumn("_cellkey", F.col(cell_col))
+        return keyed.join(F.broadcast(side), "_cellkey", "left").drop("_cellkey")
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*spread).cast("string"))
+    keyed = rows.withColumn("_cellkey", F.coalesce(F.col(cell_col), salt))
+    return keyed.join(side, "_cellkey", "left").drop("_cellkey")
+
+
 def event_tag_rows(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas | None,
-                   located: DataFrame | None, key: str = "user_id",
-                   generators=tags.DEFAULT_GENERATORS) -> DataFrame:
+                   key: str = "user_id", generators=tags.DEFAULT_GENERATORS) -> DataFrame:
     """``[key, tag, weight]``: every tag occurrence of every event, weight 1.
 
-    ``events`` carries the generator inputs and ``key``; ``located`` holds
-    ``[key, geohash]`` of in-box events and ``areas`` the areas per cell.
+    ``events`` carries ``key``, the generator inputs and ``geohash`` (NULL
+    outside the box).  Each event's cell areas are joined to the event, then
+    exploded together with its other tags, so the events are read once.
     """
-    rows = tags.event_tags(events, [key], stopwords, generators=generators)
-    if areas is not None and located is not None:
-        rows = rows.unionByName(geo.business_area_tags(located, areas, [key]))
-    return rows
+    if areas is None:
+        return tags.event_tags(events, [key], stopwords, generators=generators)
+    joined = _join_areas(events, areas, "geohash", spread=events.columns)
+    items = tags.event_items(joined, [key], stopwords, generators,
+                             extra=F.col("areas"), extra_name="_area")
+    return (items.where(F.col("tag").isNotNull() | not_blank(F.col("_area")))
+            .select(key, F.coalesce("tag", "_area").alias("tag"), F.lit(1).alias("weight")))
 
 
 def user_profiles(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas | None,
-                  located: DataFrame | None, key: str = "user_id",
-                  generators=tags.DEFAULT_GENERATORS) -> DataFrame:
+                  key: str = "user_id", generators=tags.DEFAULT_GENERATORS) -> DataFrame:
     """``[key, tag, weight]``: occurrences summed per key and tag.
 
-    Business-area tags are counted per (key, cell) before they meet the cell
-    areas, so that join sees distinct pairs rather than every event.
+    The events are read once: each event's tags and its map cell are
+    exploded together and counted per (key, tag or cell) with partial
+    aggregation.  Only then are cell counts joined to the cell areas, so the
+    join sees distinct (key, cell) pairs instead of every event; a second
+    keyed sum merges area tags with equal tag texts.
     """
-    counted = (tags.event_tags(events, [key], stopwords, generators=generators)
-               .groupBy(key, "tag").agg(F.count(F.lit(1)).alias("weight")))
-    if areas is None or located is None:
-        return counted
-    area_counts = geo.business_area_tag_counts(located, areas, key)
-    return (counted.unionByName(area_counts)
-            .groupBy(key, "tag").agg(F.sum("weight").cast("long").alias("weight")))
+    extra = F.array(F.col("geohash")) if areas is not None else None
+    items = tags.event_items(events, [key], stopwords, generators, extra=extra, extra_name="_cell")
+    counted = items.groupBy(key, "tag", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    if areas is None:
+        return counted.select(key, "tag", F.col("_n").alias("weight"))
+    joined = _join_areas(counted, areas, "_cell", spread=[key, "tag"])
+    names = F.when(F.col("tag").isNotNull(), F.array(F.col("tag"))).otherwise(F.col("areas"))
+    return (joined.select(key, "_n", F.explode(names).alias("tag"))
+            .where(not_blank(F.col("tag")))
+            .groupBy(key, "tag").agg(F.sum("_n").cast("long").alias("weight")))
 
 
 def serialize_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
@@ -63,6 +89,19 @@ def preview_profiles(packed: DataFrame, key: str = "user_id", n: int = PREVIEW_R
     return packed.orderBy(key).limit(n)
 
 
+def preview_packed(profiles: DataFrame, key: str = "user_id", n: int = PREVIEW_ROWS) -> DataFrame:
+    """Pack only the ``n`` profiles with the smallest keys.
+
+    The keys are chosen first (a top-k over distinct keys), then only their
+    rows are packed, so the other profiles are never gathered into strings.
+    The chosen key list has at most ``n`` rows by construction and is
+    broadcast for the semi join.
+    """
+    chosen = profiles.select(key).distinct().orderBy(key).limit(n)
+    rows = profiles.join(F.broadcast(chosen), key, "left_semi")
+    return serialize_profiles(rows, key).orderBy(key)
+
+
 def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
     """``[component, tag, weight]``: tag weights summed over each person's IDs.
 

@@ -150,33 +150,60 @@ def generator_inputs(generators, keywords: bool) -> list[str]:
     return cols
 
 
-def event_tags(events: DataFrame, keys: list[str], stopwords: DataFrame | None,
-               generators=DEFAULT_GENERATORS, keywords: bool = True) -> DataFrame:
-    """``[*keys, tag, weight]``: one row per generated tag occurrence, weight 1.
-
-    Single-valued generators and keyword pieces are laid out in one array and
-    exploded once.  A keyword piece gives ``K`` + piece when its UTF-16 length
-    is 3 to 8 and it is not exactly a stop word; repeats are kept.
+def event_items(events: DataFrame, keys: list[str], stopwords: DataFrame | None,
+                generators=DEFAULT_GENERATORS, keywords: bool = True,
+                extra: Column | None = None, extra_name: str = "item") -> DataFrame:
+    """``[*keys, tag, <extra_name>]``: every tag occurrence of every event, in one explode.
+
+    Single-valued generator tags, keyword pieces and, when given, the items
+    of the array column ``extra`` (for example an event's map cell or its
+    business areas) are laid out in one array and exploded once, so the
+    events are read in a single pass.  A row carries either a ``tag`` or an
+    extra item, never both.  A keyword piece gives ``K`` + piece when its
+    UTF-16 length is 3 to 8 and it is not exactly a stop word; repeats stay.
     """
     n = len(generators)
-    parts = [g.tag() for g in generators]
+    parts = [F.array(*[g.tag() for g in generators])] if generators else []
+    n_pieces = None
     if keywords:
         pieces = F.split(F.coalesce(F.col("keywords"), F.lit("")), KEYWORD_SEPARATOR, -1)
-        arr = F.concat(F.array(*parts), pieces) if parts else pieces
+        parts.append(pieces)
+        n_pieces = F.size(pieces)
+    if extra is not None:
+        parts.append(F.coalesce(extra, F.array().cast("array<string>")))
+    if not parts:
+        raise ValueError("no generator, keywords or extra items to explode")
+    arr = F.concat(*parts) if len(parts) > 1 else parts[0]
+    cols = list(keys)
+    if n_pieces is not None:
+        cols.append(n_pieces.alias("_npieces"))
+    exploded = events.select(*cols, F.posexplode(arr).alias("_pos", "_val"))
+    pos, val = F.col("_pos"), F.col("_val")
+    if n_pieces is not None:
+        is_keyword = (pos >= F.lit(n)) & (pos < F.lit(n) + F.col("_npieces"))
+        is_extra = pos >= F.lit(n) + F.col("_npieces")
     else:
-        arr = F.array(*parts)
-    exploded = events.select(*keys, F.posexplode(arr).alias("_pos", "_val"))
-    is_keyword = F.col("_pos") >= F.lit(n)
-    piece_ok = utf16_length(F.col("_val")).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
-    tagged = (exploded
-              .where(F.col("_val").isNotNull() & (~is_keyword | piece_ok))
-              .select(*keys,
-                      F.when(is_keyword, _prefixed("K", F.col("_val")))
-                      .otherwise(F.col("_val")).alias("tag"),
-                      F.when(is_keyword, F.col("_val")).alias("_word")))
+        is_keyword = F.lit(False)
+        is_extra = pos >= F.lit(n)
+    piece_ok = utf16_length(val).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+    tag = (F.when(is_extra, F.lit(None).cast("string"))
+           .when(is_keyword, F.when(piece_ok, _prefixed("K", val)))
+           .otherwise(val))
+    items = (exploded
+             .select(*keys, tag.alias("tag"),
+                     F.when(is_extra, val).alias(extra_name),
+                     F.when(is_keyword, val).alias("_word"))
+             .where(F.col("tag").isNotNull() | F.col(extra_name).isNotNull()))
     if keywords and stopwords is not None:
-        tagged = drop_stop_words(tagged, stopwords, word_col="_word")
-    return tagged.select(*keys, "tag", F.lit(1).alias("weight"))
+        items = drop_stop_words(items, stopwords, word_col="_word")
+    return items.drop("_word")
+
+
+def event_tags(events: DataFrame, keys: list[str], stopwords: DataFrame | None,
+               generators=DEFAULT_GENERATORS, keywords: bool = True) -> DataFrame:
+    """``[*keys, tag, weight]``: one row per generated tag occurrence, weight 1."""
+    items = event_items(events, keys, stopwords, generators, keywords)
+    return items.select(*keys, "tag", F.lit(1).alias("weight"))
 
 
 def drop_stop_words(rows: DataFrame, stopwords: DataFrame, word_col: str = "word") -> DataFrame:

@@ -39,5 +39,5 @@ def packed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unified_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve identities, merge tags per person and show the first twenty people."""
-    return profiles.preview_profiles(packed_people(spark, tables_dir), key="component",
-                                     n=PREVIEW_PEOPLE)
+    return profiles.preview_packed(unified_profiles(spark, tables_dir), key="component",
+                                   n=PREVIEW_PEOPLE)

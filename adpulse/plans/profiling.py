@@ -19,10 +19,9 @@ from adpulse.sources.tables import read_ad_log, read_table
 class ProfileInputs:
     """Everything a profile job reads, as lazy DataFrames."""
 
-    events: DataFrame          # identified events: user_id + generator inputs (+ _dict_name)
-    stopwords: DataFrame       # [word]
-    located: DataFrame | None  # [user_id, longitude, latitude, geohash] of in-box events
-    areas: geo.CellAreas | None  # [geohash, areas] for used cells, with its size bound
+    events: DataFrame              # identified events: user_id, generator inputs, _dict_name, geohash
+    stopwords: DataFrame           # [word]
+    areas: geo.CellAreas | None    # [geohash, areas] per cell, with its size bound
 
 
 def stopword_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,22 +36,29 @@ def area_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "area_cache").select("geohash", "areas")
 
 
+def areas_by_cell(spark: SparkSession, tables_dir: str, cache: DataFrame | None = None) -> geo.CellAreas:
+    cache = area_cache(spark, tables_dir) if cache is None else cache
+    return geo.cell_areas(cache, extracted_answers(spark, tables_dir))
+
+
 def profile_inputs(spark: SparkSession, tables_dir: str, dictionary: DataFrame,
                    with_areas: bool = True, cache: DataFrame | None = None,
                    log: DataFrame | None = None) -> ProfileInputs:
-    """Identified events with dictionary names, stop words and, optionally, cell areas."""
+    """Identified events with dictionary names and map cells, stop words and cell areas.
+
+    The log is read once: the ID columns, the generator inputs and the
+    coordinates come from one pruned scan.
+    """
     log = read_ad_log(spark, tables_dir) if log is None else log
     needed = tags.generator_inputs(tags.DEFAULT_GENERATORS, keywords=True)
     needed = [c for c in needed if c != tags.DICT_NAME_COL]
-    events = identity.identified_events(log)
-    tagged = tags.with_dictionary_names(events.select("user_id", *needed), dictionary)
-    located = areas = None
+    coords = ["long", "lat"] if with_areas else []
+    events = identity.identified_events(log).select("user_id", *needed, *coords)
     if with_areas:
-        located = geo.assign_geo_cells(
-            geo.filter_geo_bbox(events.select("user_id", "long", "lat"), keep=("user_id",)))
-        cache = area_cache(spark, tables_dir) if cache is None else cache
-        areas = geo.cell_areas(located, cache, extracted_answers(spark, tables_dir))
-    return ProfileInputs(tagged, stopword_set(spark, tables_dir), located, areas)
+        events = geo.with_cells(events)
+    named = tags.with_dictionary_names(events, dictionary)
+    areas = areas_by_cell(spark, tables_dir, cache) if with_areas else None
+    return ProfileInputs(named, stopword_set(spark, tables_dir), areas)
 
 
 def _session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,17 +146,16 @@ def refreshed_area_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_business_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = _session_cells(spark, tables_dir)
-    areas = geo.cell_areas(cells, area_cache(spark, tables_dir), extracted_answers(spark, tables_dir))
-    return geo.business_area_tags(cells, areas, ["sessionid"])
+    return geo.business_area_tags(cells, areas_by_cell(spark, tables_dir), ["sessionid"])
 
 
 def event_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = profile_inputs(spark, tables_dir, app_dictionary(spark, tables_dir))
-    return profiles.event_tag_rows(inp.events, inp.stopwords, inp.areas, inp.located)
+    return profiles.event_tag_rows(inp.events, inp.stopwords, inp.areas)
 
 
 def _profiles_of(inp: ProfileInputs) -> DataFrame:
-    return profiles.user_profiles(inp.events, inp.stopwords, inp.areas, inp.located)
+    return profiles.user_profiles(inp.events, inp.stopwords, inp.areas)
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +178,7 @@ def serialize_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.preview_profiles(serialize_profiles(spark, tables_dir))
+    return profiles.preview_packed(user_profiles(spark, tables_dir))
 
 
 def primary_user_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,8 +44,7 @@ def daily_profile_job(spark: SparkSession, tables_dir: str, day: str = PROFILE_D
     """Refresh and save the area cache, profile every user with it and merge the day into the store."""
     cache = refresh_area_cache(spark, tables_dir)
     inp = profiling.profile_inputs(spark, tables_dir, app_dictionary(spark, tables_dir), cache=cache)
-    packed = profiles.serialize_profiles(
-        profiles.user_profiles(inp.events, inp.stopwords, inp.areas, inp.located))
+    packed = profiles.serialize_profiles(profiles.user_profiles(inp.events, inp.stopwords, inp.areas))
     store = _profile_store_copy(spark, tables_dir)
     return stores.upsert_daily_profiles(spark, store, packed, day)
 

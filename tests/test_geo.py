@@ -94,5 +94,5 @@ def test_refresh_and_missing_cells(spark):
     again = {r.geohash: r.areas for r in geo.refresh_area_cache(cells, refreshed, answers).collect()}
     assert again == got
     tags = sorted((r.sessionid, r.tag) for r in geo.business_area_tags(
-        cells, geo.cell_areas(cells, cache, answers), ["sessionid"]).collect())
+        cells, geo.cell_areas(cache, answers), ["sessionid"]).collect())
     assert tags == [("s1", "F"), ("s2", "E"), ("s3", "N"), ("s4", "N")]

@@ -12,7 +12,7 @@ def test_unified_profiles_count_each_event_once(spark):
                            {"mac": "B", "androidid": "C", "provincename": "t"},
                            {"imei": "D", "provincename": "t"}])
     events = identity.identified_events(log)
-    prof = profiles.user_profiles(events, spark.createDataFrame([], "word string"), None, None,
+    prof = profiles.user_profiles(events, spark.createDataFrame([], "word string"), None,
                                   generators=(tags.PROVINCE,))
     comps = graph.connected_components(identity.identity_edges(log))
     got = {(r.component, r.tag): r.weight for r in profiles.unified_profiles(prof, comps).collect()}
@@ -38,6 +38,11 @@ def test_preview_takes_smallest_keys(spark):
                                    "user_id string, tags string")
     got = [r.user_id for r in profiles.preview_profiles(packed, n=20).collect()]
     assert got == ["u{:02d}".format(i) for i in range(1, 21)]
+    prof = spark.createDataFrame([("u{:02d}".format(i % 30), "t{}".format(i), 1) for i in range(90)],
+                                 "user_id string, tag string, weight long")
+    chosen = profiles.preview_packed(prof, n=20).collect()
+    assert [r.user_id for r in chosen] == ["u{:02d}".format(i) for i in range(20)]
+    assert chosen[0].tags == "t0,1,t30,1,t60,1"
 
 
 def test_profile_totals_match_event_tags(spark):
@@ -47,3 +52,18 @@ def test_profile_totals_match_event_tags(spark):
     total = profiling.user_profiles(spark, d).groupBy().sum("weight").collect()[0][0]
     assert total == profiling.event_tags(spark, d).count()
     assert profiling.user_profiles(spark, d).where("weight < 1").count() == 0
+
+
+def test_shuffled_area_join_matches_broadcast(spark):
+    from collections import Counter
+    from conftest import tables
+    from adpulse.operators import geo
+    from adpulse.plans import profiling, reports as report_jobs
+    d = tables("sf0.001")
+    inp = profiling.profile_inputs(spark, d, report_jobs.app_dictionary(spark, d))
+    shuffled = geo.CellAreas(inp.areas.frame, small=False)
+    small = geo.CellAreas(inp.areas.frame, small=True)
+    for fn in (profiles.user_profiles, profiles.event_tag_rows):
+        a = Counter(tuple(r) for r in fn(inp.events, inp.stopwords, shuffled).collect())
+        b = Counter(tuple(r) for r in fn(inp.events, inp.stopwords, small).collect())
+        assert a == b and len(a) > 0
