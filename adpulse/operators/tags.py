@@ -163,25 +163,33 @@ def event_items(events: DataFrame, keys: list[str], stopwords: DataFrame | None,
     UTF-16 length is 3 to 8 and it is not exactly a stop word; repeats stay.
     """
     n = len(generators)
-    parts = [F.array(*[g.tag() for g in generators])] if generators else []
-    n_pieces = None
+    cols = list(keys)
+    parts = []
+    if generators:
+        cols.append(F.array(*[g.tag() for g in generators]).alias("_tags"))
+        parts.append(F.col("_tags"))
     if keywords:
-        pieces = F.split(F.coalesce(F.col("keywords"), F.lit("")), KEYWORD_SEPARATOR, -1)
-        parts.append(pieces)
-        n_pieces = F.size(pieces)
+        cols.append(F.split(F.coalesce(F.col("keywords"), F.lit("")), KEYWORD_SEPARATOR, -1)
+                    .alias("_pieces"))
+        parts.append(F.col("_pieces"))
     if extra is not None:
-        parts.append(F.coalesce(extra, F.array().cast("array<string>")))
+        cols.append(F.coalesce(extra, F.array().cast("array<string>")).alias("_extra"))
+        parts.append(F.col("_extra"))
     if not parts:
         raise ValueError("no generator, keywords or extra items to explode")
+    # Per-event arrays are built once in their own projection; the explode
+    # and the per-item tests below only read them.
+    laid_out = events.select(*cols)
+    if keywords:
+        laid_out = laid_out.withColumn("_npieces", F.size("_pieces"))
     arr = F.concat(*parts) if len(parts) > 1 else parts[0]
-    cols = list(keys)
-    if n_pieces is not None:
-        cols.append(n_pieces.alias("_npieces"))
-    exploded = events.select(*cols, F.posexplode(arr).alias("_pos", "_val"))
+    carried = list(keys) + (["_npieces"] if keywords else [])
+    exploded = laid_out.select(*carried, F.posexplode(arr).alias("_pos", "_val"))
+    n_pieces = F.col("_npieces") if keywords else None
     pos, val = F.col("_pos"), F.col("_val")
     if n_pieces is not None:
-        is_keyword = (pos >= F.lit(n)) & (pos < F.lit(n) + F.col("_npieces"))
-        is_extra = pos >= F.lit(n) + F.col("_npieces")
+        is_keyword = (pos >= F.lit(n)) & (pos < F.lit(n) + n_pieces)
+        is_extra = pos >= F.lit(n) + n_pieces
     else:
         is_keyword = F.lit(False)
         is_extra = pos >= F.lit(n)
