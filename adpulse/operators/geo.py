@@ -79,12 +79,12 @@ def extract_business_areas(responses: DataFrame) -> DataFrame:
 
     Takes ``name`` of each object of ``regeocode.addressComponent.businessAreas``
     in order, skipping non-objects and blank or non-string names; a comma
-    inside a name stays.  Invalid JSON, a missing or zero ``status`` or a
-    missing level give ``[]``.
+    inside a name stays.  Invalid JSON, a missing ``status`` or one whose
+    value is the number 0 (``"0"`` or ``0``), or a missing level give ``[]``.
     """
     doc = F.try_parse_json(F.col("body"))
     status = F.try_variant_get(doc, "$.status", "string")
-    ok = status.isNotNull() & F.coalesce(status.try_cast("int") != F.lit(0), F.lit(True))
+    ok = status.isNotNull() & F.coalesce(status.try_cast("double") != F.lit(0.0), F.lit(True))
     items = F.try_variant_get(doc, AREAS_PATH, "array<variant>")
     names = F.filter(F.transform(items, _area_name), lambda x: x.isNotNull())
     empty = F.array().cast("array<string>")

@@ -53,7 +53,7 @@ dict AS (SELECT f[5] AS appid, arg_max(f[2], line_no) AS dict_name FROM catalog
   SELECT geohash, body, json_valid(body) AS ok_json FROM geocode_responses
 ), status_ok AS (
   SELECT geohash, CASE WHEN ok_json AND json_extract_string(body, '$.status') IS NOT NULL
-    AND coalesce(TRY_CAST(json_extract_string(body, '$.status') AS INTEGER) <> 0, true)
+    AND coalesce(TRY_CAST(json_extract_string(body, '$.status') AS DOUBLE) <> 0, true)
     AND json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY'
     THEN json_extract(body, '$.regeocode.addressComponent.businessAreas') END AS arr FROM parsed
 ), elems AS (

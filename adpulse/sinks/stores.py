@@ -49,16 +49,9 @@ def write_profile_day(spark: SparkSession, path: str, day_rows: DataFrame) -> No
     """Replace only the ``day`` partitions present in ``day_rows`` (dynamic overwrite)."""
     checkpoint_dir(spark)
     frozen = day_rows.checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (frozen.select("user_id", "tags", "day").repartition("day")
-         .write.mode("overwrite").partitionBy("day").parquet(path))
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (frozen.select("user_id", "tags", "day").repartition("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def upsert_daily_profiles(spark: SparkSession, store_path: str, packed: DataFrame, day: str) -> DataFrame:

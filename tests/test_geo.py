@@ -71,10 +71,11 @@ def test_extract_business_areas_shapes(spark):
     bodies = [doc([{"name": "A"}], status="0"), doc([]), doc([[]]), '{"status":"1","regeocode":{',
               doc([[], {"name": "A"}]), doc([{"name": "A,B"}, {"id": 3}, {"name": " "}, {"name": 5}]),
               doc([{"name": "X"}], status=0), doc([{"name": "Y"}], status=None), None,
-              json.dumps({"status": 1, "regeocode": {}}), doc([{"name": "Z"}], status=2)]
+              json.dumps({"status": 1, "regeocode": {}}), doc([{"name": "Z"}], status=2),
+              doc([{"name": "W"}], status="0.0"), doc([{"name": "V"}], status="ok")]
     got = {r.geohash: r.areas for r in geo.extract_business_areas(_responses(spark, bodies)).collect()}
     assert [got["g{}".format(i)] for i in range(len(bodies))] == [
-        [], [], [], [], ["A"], ["A,B"], [], [], [], [], ["Z"]]
+        [], [], [], [], ["A"], ["A,B"], [], [], [], [], ["Z"], [], ["V"]]
 
 
 def test_refresh_and_missing_cells(spark):
