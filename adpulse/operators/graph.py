@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from adpulse.session import checkpoint_dir
 
@@ -78,22 +79,55 @@ def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     raise RuntimeError("connected components did not converge in {} rounds".format(max_rounds))
 
 
+def dense_ids(vertices: DataFrame) -> DataFrame:
+    """``[id, vid]``: a long per distinct ID that increases with the ID's order.
+
+    The IDs are range-partitioned and sorted, so ``monotonically_increasing_id``
+    (partition index, then position) follows their order; the mapping is
+    checkpointed so every later use sees the same numbers.
+    """
+    ordered = vertices.select("id").distinct().orderBy("id")
+    return ordered.withColumn("vid", F.monotonically_increasing_id()).checkpoint()
+
+
+def _to_dense(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    src = ids.select(F.col("id").alias("src"), F.col("vid").alias("_s"))
+    dst = ids.select(F.col("id").alias("dst"), F.col("vid").alias("_d"))
+    return (edges.join(src, "src").join(dst, "dst")
+            .select(F.col("_s").alias("src"), F.col("_d").alias("dst")))
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, compact: bool | None = None) -> DataFrame:
     """``[id, component]``: each vertex with the smallest ID of its component.
 
     Direction is ignored.  ``vertices`` defaults to every edge endpoint;
     vertices without edges label themselves.  IDs compare as strings in
     code-point order (or numerically for numeric IDs).
+
+    Text IDs are first replaced by order-preserving longs (``compact``,
+    the default for non-numeric IDs), so every round shuffles 8-byte keys
+    instead of strings; the smallest long is the smallest ID, so labels are
+    exact, and they are mapped back to text once at the end.
     """
+    checkpoint_dir(edges.sparkSession)
     if vertices is None:
         vertices = (edges.select(F.col("src").alias("id"))
                     .unionByName(edges.select(F.col("dst").alias("id"))))
     vertices = vertices.select("id").distinct()
-    forest = star_forest(edges, max_rounds)
-    return (vertices.join(forest.select(F.col("hi").alias("id"), F.col("lo").alias("_root")),
-                          "id", "left")
-            .select("id", F.coalesce(F.col("_root"), F.col("id")).alias("component")))
+    if compact is None:
+        compact = not isinstance(edges.schema["src"].dataType, NumericType)
+    if not compact:
+        forest = star_forest(edges, max_rounds)
+        return (vertices.join(forest.select(F.col("hi").alias("id"), F.col("lo").alias("_root")),
+                              "id", "left")
+                .select("id", F.coalesce(F.col("_root"), F.col("id")).alias("component")))
+    ids = dense_ids(vertices)
+    forest = star_forest(_to_dense(edges, ids), max_rounds)
+    roots = (ids.join(forest.select(F.col("hi").alias("vid"), F.col("lo").alias("_root")), "vid", "left")
+             .select("id", F.coalesce(F.col("_root"), F.col("vid")).alias("_root")))
+    labels = ids.select(F.col("vid").alias("_root"), F.col("id").alias("component"))
+    return roots.join(labels, "_root").select("id", "component")
 
 
 def attach_component(rows: DataFrame, components: DataFrame, key: str = "user_id") -> DataFrame:

@@ -12,7 +12,7 @@ BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
 def bisect_geohash(lon: float, lat: float, length: int = 8) -> str:
-    """Reference geohash by interval halving, independent of the bit arithmetic."""
+    """Geohash by interval halving, independent of the bit arithmetic."""
     lo_lon, hi_lon, lo_lat, hi_lat = -180.0, 180.0, -90.0, 90.0
     bits, out, even = [], [], True
     while len(out) < length:
