@@ -8,6 +8,7 @@ rejected input is visible and can be counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import reports
 from adpulse.session import new_work_dir
@@ -71,3 +72,14 @@ def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the raw lines into a new folder and return the typed log read back."""
     log_path, _ = ingest_log(log_lines(spark, tables_dir), new_work_dir(spark, "ingest"))
     return spark.read.parquet(log_path)
+
+
+def rejected_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``[file_name, n_fields, lines]``: rejected raw lines counted per source file and field count.
+
+    A producer that starts writing short or cut lines shows up as one file
+    (or one day folder) with many rejects of the same field count.
+    """
+    rejected = raw_log.rejected_log_lines(log_lines(spark, tables_dir))
+    return (rejected.groupBy("file_name", "n_fields")
+            .agg(F.count(F.lit(1)).alias("lines")))
