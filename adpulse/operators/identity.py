@@ -37,7 +37,8 @@ def identified_events(log: DataFrame) -> DataFrame:
 
 def identity_vertices(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
     """``[*keep, id, pos, is_primary]``: one row per ID of each identified event."""
-    listed = log.select(*keep, *USER_ID_COLUMNS).select(*keep, ids.all_user_ids().alias("_ids"))
+    listed = (log.select(*keep, *USER_ID_COLUMNS).where(ids.has_device_id())
+              .select(*keep, ids.all_user_ids().alias("_ids")))
     return (listed.select(*keep, F.posexplode("_ids").alias("pos", "id"))
             .select(*keep, "id", F.col("pos").cast("int").alias("pos"),
                     (F.col("pos") == 0).alias("is_primary")))
@@ -45,6 +46,7 @@ def identity_vertices(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) ->
 
 def identity_edges(log: DataFrame) -> DataFrame:
     """``[src, dst]``: the primary ID of each event to each of its IDs, itself included; distinct."""
-    listed = log.select(ids.all_user_ids().alias("_ids")).where(F.size("_ids") > 0)
+    listed = (log.where(ids.has_device_id())
+              .select(ids.all_user_ids().alias("_ids")).where(F.size("_ids") > 0))
     return (listed.select(F.get("_ids", 0).alias("src"), F.explode("_ids").alias("dst"))
             .distinct())
