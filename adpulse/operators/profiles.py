@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import not_blank
 from adpulse.operators import geo, tags
+from adpulse.operators.joins import is_small
 from adpulse.operators.graph import attach_component
 
 PREVIEW_ROWS = 20
@@ -89,6 +90,20 @@ def preview_profiles(packed: DataFrame, key: str = "user_id", n: int = PREVIEW_R
     return packed.orderBy(key).limit(n)
 
 
+def smallest_keys(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``n`` smallest distinct values of ``key`` (a top-k, at most ``n`` rows)."""
+    return df.select(key).distinct().orderBy(key).limit(n)
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is in ``keys``: a broadcast semi join when ``keys`` is
+    proven small, else a shuffled one (AQE splits a hot key's partition)."""
+    side = keys.select(key)
+    if is_small(side):
+        side = F.broadcast(side)
+    return rows.join(side, key, "left_semi")
+
+
 def preview_packed(profiles: DataFrame, key: str = "user_id", n: int = PREVIEW_ROWS) -> DataFrame:
     """Pack only the ``n`` profiles with the smallest keys.
 
@@ -97,7 +112,7 @@ def preview_packed(profiles: DataFrame, key: str = "user_id", n: int = PREVIEW_R
     The chosen key list has at most ``n`` rows by construction and is
     broadcast for the semi join.
     """
-    chosen = profiles.select(key).distinct().orderBy(key).limit(n)
+    chosen = smallest_keys(profiles, key, n)
     rows = profiles.join(F.broadcast(chosen), key, "left_semi")
     return serialize_profiles(rows, key).orderBy(key)
 

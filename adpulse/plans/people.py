@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import graph, identity, profiles
+from adpulse.plans import profiling
 from adpulse.plans.profiling import user_profiles
+from adpulse.plans.reports import app_dictionary
 from adpulse.sources.tables import read_ad_log
 
 # Components shown by the unified profile job.
@@ -38,6 +41,16 @@ def packed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unified_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve identities, merge tags per person and show the first twenty people."""
-    return profiles.preview_packed(unified_profiles(spark, tables_dir), key="component",
-                                   n=PREVIEW_PEOPLE)
+    """Resolve identities, merge tags per person and show the first twenty people.
+
+    Components are computed over the whole log; then the twenty smallest
+    labels are chosen and only their members' events are tagged, merged and
+    packed.
+    """
+    comps = connected_components(spark, tables_dir)
+    chosen = profiles.smallest_keys(comps, "component", PREVIEW_PEOPLE)
+    members = comps.join(F.broadcast(chosen), "component", "left_semi")
+    inp = profiling.profile_inputs(spark, tables_dir, app_dictionary(spark, tables_dir))
+    events = profiles.restrict_to(inp.events, members.select(F.col("id").alias("user_id")), "user_id")
+    merged = profiles.unified_profiles(profiles.user_profiles(events, inp.stopwords, inp.areas), members)
+    return profiles.serialize_profiles(merged, key="component").orderBy("component")

@@ -178,7 +178,16 @@ def serialize_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.preview_packed(user_profiles(spark, tables_dir))
+    """The twenty packed profiles with the smallest user ids.
+
+    The twenty users are chosen from the events first, and only their events
+    are tagged and packed (every identified user has a profile).
+    """
+    inp = profile_inputs(spark, tables_dir, app_dictionary(spark, tables_dir))
+    chosen = profiles.smallest_keys(inp.events, "user_id", profiles.PREVIEW_ROWS)
+    events = inp.events.join(F.broadcast(chosen), "user_id", "left_semi")
+    packed = profiles.serialize_profiles(profiles.user_profiles(events, inp.stopwords, inp.areas))
+    return packed.orderBy("user_id")
 
 
 def primary_user_id(spark: SparkSession, tables_dir: str) -> DataFrame:
