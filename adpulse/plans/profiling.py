@@ -61,12 +61,8 @@ def profile_inputs(spark: SparkSession, tables_dir: str, dictionary: DataFrame,
     return ProfileInputs(named, stopword_set(spark, tables_dir), areas)
 
 
-def _session_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_ad_log(spark, tables_dir)
-
-
 def _one_tag(spark: SparkSession, tables_dir: str, generator: tags.TagGenerator) -> DataFrame:
-    return tags.single_generator_tags(_session_events(spark, tables_dir), ["sessionid"], generator)
+    return tags.single_generator_tags(read_ad_log(spark, tables_dir), ["sessionid"], generator)
 
 
 def tag_ad_slot_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,40 +90,36 @@ def tag_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = _session_events(spark, tables_dir).select("sessionid", "appid", "appname")
+    log = read_ad_log(spark, tables_dir).select("sessionid", "appid", "appname")
     named = tags.with_dictionary_names(log, app_dictionary(spark, tables_dir))
     return tags.single_generator_tags(named, ["sessionid"], tags.APP)
 
 
 def tag_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tags.event_tags(_session_events(spark, tables_dir), ["sessionid"], None,
+    return tags.event_tags(read_ad_log(spark, tables_dir), ["sessionid"], None,
                            generators=tags.LOCATION_GENERATORS, keywords=False)
 
 
 def tag_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tags.keyword_tags(_session_events(spark, tables_dir).select("sessionid", "keywords"),
+    return tags.keyword_tags(read_ad_log(spark, tables_dir).select("sessionid", "keywords"),
                              ["sessionid"], stopword_set(spark, tables_dir))
 
 
 def drop_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tags.keyword_words(_session_events(spark, tables_dir).select("sessionid", "keywords"),
+    return tags.keyword_words(read_ad_log(spark, tables_dir).select("sessionid", "keywords"),
                               ["sessionid"], stopword_set(spark, tables_dir))
 
 
 def filter_geo_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.filter_geo_bbox(_session_events(spark, tables_dir))
+    return geo.filter_geo_bbox(read_ad_log(spark, tables_dir))
 
 
 def assign_geo_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.assign_geo_cells(geo.filter_geo_bbox(_session_events(spark, tables_dir)))
-
-
-def _session_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.assign_geo_cells(geo.filter_geo_bbox(_session_events(spark, tables_dir)))
+    return geo.assign_geo_cells(geo.filter_geo_bbox(read_ad_log(spark, tables_dir)))
 
 
 def lookup_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.lookup_business_areas(_session_cells(spark, tables_dir), area_cache(spark, tables_dir))
+    return geo.lookup_business_areas(assign_geo_cells(spark, tables_dir), area_cache(spark, tables_dir))
 
 
 def extract_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,17 +127,17 @@ def extract_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_cache_missing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.area_cache_missing_cells(_session_cells(spark, tables_dir), area_cache(spark, tables_dir))
+    return geo.area_cache_missing_cells(assign_geo_cells(spark, tables_dir), area_cache(spark, tables_dir))
 
 
 def refreshed_area_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refreshed cache as a lazy DataFrame (not yet written)."""
-    return geo.refresh_area_cache(_session_cells(spark, tables_dir), area_cache(spark, tables_dir),
+    return geo.refresh_area_cache(assign_geo_cells(spark, tables_dir), area_cache(spark, tables_dir),
                                   extracted_answers(spark, tables_dir))
 
 
 def tag_business_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = _session_cells(spark, tables_dir)
+    cells = assign_geo_cells(spark, tables_dir)
     return geo.business_area_tags(cells, areas_by_cell(spark, tables_dir), ["sessionid"])
 
 

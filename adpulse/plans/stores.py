@@ -22,7 +22,7 @@ def _profile_store_copy(spark: SparkSession, tables_dir: str) -> str:
     """Copy the stored profiles into a new day-partitioned store folder."""
     path = new_work_dir(spark, "profile-store")
     existing = read_table(spark, tables_dir, "profile_store").select("user_id", "tags", "day")
-    existing.repartition("day").write.partitionBy("day").parquet(path)
+    existing.write.partitionBy("day").parquet(path)
     return path
 
 

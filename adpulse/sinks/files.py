@@ -13,8 +13,9 @@ from adpulse.schema import MEASURES
 def write_json_partitioned(df: DataFrame, path: str, keys: list[str]) -> None:
     """JSON lines in one directory level per key, in key order.
 
-    Rows are clustered by the keys first so each directory gets one file per
-    writing task, not one per task and key.  Fails if ``path`` exists.
+    Meant for aggregated tables (one row per key, such as location counts):
+    rows are clustered by the keys so each directory gets a single file
+    rather than one per writing task.  Fails if ``path`` exists.
     """
     df.repartition(*keys).write.mode("errorifexists").partitionBy(*keys).json(path)
 

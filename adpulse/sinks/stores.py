@@ -46,10 +46,14 @@ def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_profile_day(spark: SparkSession, path: str, day_rows: DataFrame) -> None:
-    """Replace only the ``day`` partitions present in ``day_rows`` (dynamic overwrite)."""
+    """Replace only the ``day`` partitions present in ``day_rows`` (dynamic overwrite).
+
+    Every task writes its own files into the day folder; the rows are not
+    gathered by day, since one day holds every profiled user.
+    """
     checkpoint_dir(spark)
     frozen = day_rows.checkpoint()
-    (frozen.select("user_id", "tags", "day").repartition("day")
+    (frozen.select("user_id", "tags", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
