@@ -111,6 +111,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     exact, and they are mapped back to text once at the end.
     """
     checkpoint_dir(edges.sparkSession)
+    # The edges feed both the vertex list and the rounds: materialise them
+    # once so the source (a scan of the whole log) is not read twice.
+    edges = edges.select("src", "dst").checkpoint()
     if vertices is None:
         vertices = (edges.select(F.col("src").alias("id"))
                     .unionByName(edges.select(F.col("dst").alias("id"))))

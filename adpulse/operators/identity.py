@@ -46,7 +46,7 @@ def identity_vertices(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) ->
 
 def identity_edges(log: DataFrame) -> DataFrame:
     """``[src, dst]``: the primary ID of each event to each of its IDs, itself included; distinct."""
-    listed = (log.where(ids.has_device_id())
-              .select(ids.all_user_ids().alias("_ids")).where(F.size("_ids") > 0))
+    listed = log.where(ids.has_device_id()).select(ids.all_user_ids().alias("_ids"))
+    # An event without IDs has an empty list, which the explode drops.
     return (listed.select(F.get("_ids", 0).alias("src"), F.explode("_ids").alias("dst"))
             .distinct())
