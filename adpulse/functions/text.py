@@ -13,23 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A value is blank when it is NULL or consists only of Java white space:
-# tab, line feed, vertical tab, form feed, carriage return, U+001C-U+001F,
-# and the Unicode space, line and paragraph separators except the no-break
-# spaces U+00A0, U+2007 and U+202F (so U+3000 is blank, U+00A0 is not).
-JAVA_WHITESPACE = (
-    "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f"
-    "\u0020\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-    "\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
-)
+# tab, line breaks, U+001C-U+001F and the Unicode space separators except the
+# no-break spaces (U+3000 is blank, U+00A0 is not).  The JVM's own character
+# class states exactly that set.
+_NON_WHITESPACE = r"\P{javaWhitespace}"
 
 
 def not_blank(c: Column) -> Column:
     """True when ``c`` holds at least one non-white-space character; never NULL.
 
-    Trimming the white-space set from both ends stops at the first other
-    character, which is far cheaper per row than a regular expression.
+    The search stops at the first such character, usually the first one.
     """
-    return F.coalesce(F.length(F.btrim(c, F.lit(JAVA_WHITESPACE))) > F.lit(0), F.lit(False))
+    return F.coalesce(c.rlike(_NON_WHITESPACE), F.lit(False))
 
 
 def is_blank(c: Column) -> Column:
@@ -42,67 +37,47 @@ def utf16_length(c: Column) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
-# Leading and trailing characters up to U+0020, which JVM double parsing skips.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-# Decimal or exponent form with an optional float/double type suffix.
-_DOUBLE_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
-_NAN_TEXT = r"\A[+-]?NaN\z"
-_INF_TEXT = r"\A[+-]?Infinity\z"
-
-
-_SIGN_OR_DIGIT = tuple("+-0123456789")
-_DIGIT = tuple("0123456789")
+# Integer text: optional sign and ASCII digits only, nothing around them.
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
+# Letters that decimal text never holds but Spark's cast would accept in
+# spellings of inf/nan and in hexadecimal floats.
+_SPECIAL_LETTERS = "[nNiIxX]"
+# The only spellings of non-finite values, with optional control characters
+# and spaces around them.
+_NAN_TEXT = r"\A[\x00-\x20]*[+-]?NaN[\x00-\x20]*\z"
+_INF_TEXT = r"\A[\x00-\x20]*[+-]?Infinity[\x00-\x20]*\z"
+_NEGATIVE_INF_TEXT = r"\A[\x00-\x20]*-"
 
 
 def parse_int(c: Column) -> Column:
     """Read log text as a 32-bit integer; anything unparsable or out of range is 0.
 
-    Padding, fractions and overflow are failures, as in strict integer
-    parsing.  Spark's cast already rejects fractions and overflow; it also
-    skips padding, so the first character must be a sign or digit and the
-    last a digit.
+    Padding, fractions and overflow are failures, as in strict integer parsing.
     """
-    edges_ok = (F.substring(c, 1, 1).isin(*_SIGN_OR_DIGIT)
-                & F.substring(c, -1, 1).isin(*_DIGIT))
-    return F.coalesce(F.when(edges_ok, c.try_cast("int")), F.lit(0))
-
-
-# Letters that can make Spark's cast disagree with the text grammar: spellings
-# of inf/nan, hexadecimal floats, and exponents that may overflow.
-_SPECIAL_LETTERS = "[nNiIxXeE]"
+    return F.coalesce(F.when(c.rlike(_INT_TEXT), c.try_cast("int")), F.lit(0))
 
 
 def parse_double(c: Column) -> Column:
     """Read log text as a double; anything unparsable is 0.0.
 
     Surrounding control characters and spaces are skipped, a trailing
-    ``d``/``D``/``f``/``F`` is allowed, and only ``NaN`` / ``Infinity`` spell
-    non-finite values (``nan`` and ``inf`` are not numbers).
-
-    Spark's cast parses plain decimal text exactly like that, so text
-    without the letters of ``inf``, ``nan``, hexadecimal or exponent forms is
-    simply cast; only the rest goes through the exact text grammar.  Each
-    branch reads the cast or the grammar once, which keeps the expression
-    cheap even when a filter repeats it.
+    ``d``/``D``/``f``/``F`` is allowed, exponents may overflow to infinity,
+    and only ``NaN`` / ``Infinity`` spell non-finite values (``nan``,
+    ``inf`` and hexadecimal floats are not numbers).
+
+    Spark's cast reads decimal and exponent text exactly that way, so text
+    without the letters of ``inf``, ``nan`` or hexadecimal forms is simply
+    cast; the rest is a number only when it spells ``NaN`` or ``Infinity``.
     """
-    special = F.coalesce(c.rlike(_SPECIAL_LETTERS), F.lit(False))
-    return F.coalesce(F.when(special, _parse_double_text(c)).otherwise(c.try_cast("double")),
+    special = (F.when(c.rlike(_NAN_TEXT), F.lit(float("nan")))
+               .when(c.rlike(_INF_TEXT),
+                     F.when(c.rlike(_NEGATIVE_INF_TEXT), F.lit(float("-inf")))
+                     .otherwise(F.lit(float("inf"))))
+               .otherwise(F.lit(0.0)))
+    return F.coalesce(F.when(c.rlike(_SPECIAL_LETTERS), special).otherwise(c.try_cast("double")),
                       F.lit(0.0))
 
 
-def _parse_double_text(c: Column) -> Column:
-    """The exact text grammar of :func:`parse_double`, for the rare non-finite case."""
-    t = F.regexp_replace(c, _EDGE_CONTROL, "")
-    return F.coalesce(
-        F.when(t.rlike(_DOUBLE_TEXT), F.regexp_replace(t, "[fFdD]\\z", "").try_cast("double"))
-        .when(t.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(t.rlike(_INF_TEXT),
-              F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(F.lit(0.0)),
-        F.lit(0.0),
-    )
-
-
 def double_text(c: Column) -> Column:
     """Print a double as the JVM does: ``3.0``, ``2.5``, ``1.0E7``, ``1.0E-4``."""
     return c.cast("double").cast("string")
