@@ -32,10 +32,12 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("node"), F.col("lo").alias("nbr")).unionByName(
         e.select(F.col("lo").alias("node"), F.col("hi").alias("nbr")))
     low = both.groupBy("node").agg(F.min("nbr").alias("_m"))
+    # Repeated links are left in: the small-star step that always follows
+    # aggregates them away and ends with its own distinct, so deduplicating
+    # here would only add a shuffle per round.
     return (both.where(F.col("nbr") > F.col("node"))
             .join(low, "node")
-            .select(F.col("nbr").alias("hi"), F.least("node", "_m").alias("lo"))
-            .distinct())
+            .select(F.col("nbr").alias("hi"), F.least("node", "_m").alias("lo")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
