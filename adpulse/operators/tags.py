@@ -214,19 +214,27 @@ def event_tags(events: DataFrame, keys: list[str], stopwords: DataFrame | None,
     return items.select(*keys, "tag", F.lit(1).alias("weight"))
 
 
-def drop_stop_words(rows: DataFrame, stopwords: DataFrame, word_col: str = "word") -> DataFrame:
+def drop_stop_words(rows: DataFrame, stopwords: DataFrame, word_col: str = "word",
+                    small: bool | None = None) -> DataFrame:
     """Remove rows whose ``word_col`` exactly equals a stop word; NULL words stay.
 
     A proven-small list is broadcast, so no row moves.  A large list is
-    joined by shuffle on the word, and only rows that carry a word take part,
-    so NULL-word rows cannot pile up in one partition.
+    joined by shuffle on (has word, word or salt): rows without a word get a
+    hash of the whole row instead of NULL, so they spread over all
+    partitions and, flagged as word-less, can never match a stop word.
+    ``small`` overrides the size check.
     """
     stop = stopwords.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
-    if is_small(stop):
+    if small is None:
+        small = is_small(stop)
+    if small:
         return rows.join(F.broadcast(stop), F.col(word_col) == F.col("_stop"), "left_anti")
-    with_word = rows.where(F.col(word_col).isNotNull()).join(
-        stop, F.col(word_col) == F.col("_stop"), "left_anti")
-    return rows.where(F.col(word_col).isNull()).unionByName(with_word)
+    has_word = F.col(word_col).isNotNull()
+    salt = F.xxhash64(*rows.columns).cast("string")
+    keyed = rows.withColumns({"_isword": has_word,
+                              "_stopkey": F.when(has_word, F.col(word_col)).otherwise(salt)})
+    side = stop.select(F.lit(True).alias("_isword"), F.col("_stop").alias("_stopkey"))
+    return keyed.join(side, ["_isword", "_stopkey"], "left_anti").drop("_isword", "_stopkey")
 
 
 def keyword_words(events: DataFrame, keys: list[str], stopwords: DataFrame) -> DataFrame:

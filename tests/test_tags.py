@@ -68,3 +68,14 @@ def test_user_generator_extends_event_tags(spark):
     got = _tags(tags.event_tags(log, ["sessionid"], None, generators=(tags.AD_SLOT_TYPE, device_type),
                                 keywords=False))
     assert got == Counter(["LC03", "DT2"])
+
+
+def test_shuffled_stop_word_removal_matches_broadcast(spark):
+    log = log_rows(spark, [{"sessionid": str(i), "keywords": "old|abc|Old|" + "w{}x".format(i % 3),
+                            "provincename": "P"} for i in range(40)])
+    stop = spark.createDataFrame([("old",), ("w1x",)], "word string")
+    items = tags.event_items(log, ["sessionid"], None, generators=(tags.PROVINCE,))
+    items = items.withColumn("_w", F.when(F.col("tag").startswith("K"), F.expr("substring(tag, 2)")))
+    a = Counter(tuple(r) for r in tags.drop_stop_words(items, stop, "_w", small=True).collect())
+    b = Counter(tuple(r) for r in tags.drop_stop_words(items, stop, "_w", small=False).collect())
+    assert a == b and sum(a.values()) == 40 * 5 - 40 - 13
