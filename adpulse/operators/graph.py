@@ -2,22 +2,22 @@
 
 Components are found with alternating large-star and small-star rounds
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
-each a keyed ``min`` aggregation and a join, so no vertex's neighbour list is
-ever gathered in one place and a hub ID shared by millions of devices costs
-one aggregated row per task.  The rounds needed grow with the logarithm of
-the component size, not its diameter.  Each round's edge set is saved with a
-reliable checkpoint, which cuts the lineage and survives lost executors.
+each a keyed ``min`` aggregation and a join.  No neighbour list is ever
+gathered: the aggregation reduces a hub to one row per task, and the join deals
+a hub's edges over many sub-keys and repeats only its minimum.  The rounds
+needed grow with the logarithm of the component size, not its diameter.  Each
+round's edges are written to the shared work folder, which cuts the lineage
+and survives lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from adpulse.session import checkpoint_dir
-
-MAX_ROUNDS = 64
+from adpulse.operators.joins import join_unique
+from adpulse.session import saved
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -27,34 +27,44 @@ def _undirected(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def with_minimum(pairs: DataFrame, total: int) -> DataFrame:
+    """Add ``low``, the smallest ``nbr`` of each row's ``node``; hub nodes are split."""
+    low = pairs.groupBy("node").agg(F.min("nbr").alias("low"))
+    return join_unique(pairs, low, ["node"], ["nbr"], "inner", total=total)
+
+
+def _large_star(e: DataFrame, total: int) -> DataFrame:
     """Link every larger neighbour of a node to the smallest ID around that node."""
     both = e.select(F.col("hi").alias("node"), F.col("lo").alias("nbr")).unionByName(
         e.select(F.col("lo").alias("node"), F.col("hi").alias("nbr")))
-    low = both.groupBy("node").agg(F.min("nbr").alias("_m"))
     # Repeated links are left in: the small-star step that always follows
     # aggregates them away and ends with its own distinct, so deduplicating
     # here would only add a shuffle per round.
-    return (both.where(F.col("nbr") > F.col("node"))
-            .join(low, "node")
-            .select(F.col("nbr").alias("hi"), F.least("node", "_m").alias("lo")))
+    return (with_minimum(both, 2 * total).where(F.col("nbr") > F.col("node"))
+            .select(F.col("nbr").alias("hi"), F.least("node", "low").alias("lo")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, total: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    low = e.groupBy("hi").agg(F.min("lo").alias("_m"))
-    moved = (e.join(low, "hi")
-             .where(F.col("lo") != F.col("_m"))
-             .select(F.col("lo").alias("hi"), F.col("_m").alias("lo")))
-    return moved.unionByName(low.select("hi", F.col("_m").alias("lo"))).distinct()
+    pairs = e.select(F.col("hi").alias("node"), F.col("lo").alias("nbr"))
+    # The smallest neighbour's own row becomes the node's link.
+    return (with_minimum(pairs, total)
+            .select(F.when(F.col("nbr") == F.col("low"), F.col("node")).otherwise(F.col("nbr"))
+                    .alias("hi"), F.col("low").alias("lo"))
+            .distinct())
+
 
+def _saved_edges(e: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """The written edges with their count and an order-independent hash sum.
 
-def _fingerprint(e: DataFrame) -> tuple[int, int]:
-    """Edge count and an order-independent 64-bit hash sum, in one pass."""
-    row = e.agg(F.count(F.lit(1)).alias("n"),
-                F.coalesce(F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")), F.lit(0))
-                .alias("h")).collect()[0]
-    return int(row["n"]), int(row["h"])
+    Both figures are observed while the edges are written, so they cost no
+    extra pass.
+    """
+    seen = Observation()
+    out = saved(e.observe(seen, F.count(F.lit(1)).alias("n"),
+                          F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("h")), "edges")
+    got = seen.get
+    return out, (int(got["n"]), int(got["h"] or 0))
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
@@ -62,23 +72,19 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return b.join(a, ["hi", "lo"], "left_anti").limit(1).count() == 0
 
 
-def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def star_forest(edges: DataFrame) -> DataFrame:
     """``[hi, lo]``: every non-minimal vertex linked to its component's smallest ID.
 
-    A round ends with one checkpoint and one fingerprint pass; only when the
-    fingerprint repeats is the edge set compared exactly.  Raises when the
-    edge set has not converged after ``max_rounds`` rounds.
+    Rounds run until the edge set no longer changes.  The exact comparison is
+    made only when count and hash sum repeat.
     """
-    checkpoint_dir(edges.sparkSession)
-    e = _undirected(edges).checkpoint()
-    fp = _fingerprint(e)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        nfp = _fingerprint(nxt)
-        if nfp == fp and _same_edges(e, nxt):
+    e, mark = _saved_edges(_undirected(edges))
+    while mark[0]:
+        nxt, next_mark = _saved_edges(_small_star(_large_star(e, mark[0]), mark[0]))
+        if next_mark == mark and _same_edges(e, nxt):
             return nxt
-        e, fp = nxt, nfp
-    raise RuntimeError("connected components did not converge in {} rounds".format(max_rounds))
+        e, mark = nxt, next_mark
+    return e
 
 
 def dense_ids(vertices: DataFrame) -> DataFrame:
@@ -86,21 +92,24 @@ def dense_ids(vertices: DataFrame) -> DataFrame:
 
     The IDs are range-partitioned and sorted, so ``monotonically_increasing_id``
     (partition index, then position) follows their order; the mapping is
-    checkpointed so every later use sees the same numbers.
+    written once so every later use sees the same numbers.
     """
     ordered = vertices.select("id").distinct().orderBy("id")
-    return ordered.withColumn("vid", F.monotonically_increasing_id()).checkpoint()
+    return saved(ordered.withColumn("vid", F.monotonically_increasing_id()), "dense-ids")
 
 
 def _to_dense(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Replace both ends of every edge by their longs; hub IDs are split."""
+    total = edges.count()
     src = ids.select(F.col("id").alias("src"), F.col("vid").alias("_s"))
     dst = ids.select(F.col("id").alias("dst"), F.col("vid").alias("_d"))
-    return (edges.join(src, "src").join(dst, "dst")
+    half = join_unique(edges, src, ["src"], ["dst"], "inner", total=total)
+    return (join_unique(half, dst, ["dst"], ["_s"], "inner", total=total)
             .select(F.col("_s").alias("src"), F.col("_d").alias("dst")))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS, compact: bool | None = None) -> DataFrame:
+                         compact: bool | None = None) -> DataFrame:
     """``[id, component]``: each vertex with the smallest ID of its component.
 
     Direction is ignored.  ``vertices`` defaults to every edge endpoint;
@@ -112,10 +121,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     instead of strings; the smallest long is the smallest ID, so labels are
     exact, and they are mapped back to text once at the end.
     """
-    checkpoint_dir(edges.sparkSession)
-    # The edges feed both the vertex list and the rounds: materialise them
-    # once so the source (a scan of the whole log) is not read twice.
-    edges = edges.select("src", "dst").checkpoint()
+    # The edges feed both the vertex list and the rounds: write them once so
+    # the source (a scan of the whole log) is not read twice.
+    edges = saved(edges.select("src", "dst").distinct(), "links")
     if vertices is None:
         vertices = (edges.select(F.col("src").alias("id"))
                     .unionByName(edges.select(F.col("dst").alias("id"))))
@@ -123,16 +131,17 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     if compact is None:
         compact = not isinstance(edges.schema["src"].dataType, NumericType)
     if not compact:
-        forest = star_forest(edges, max_rounds)
+        forest = star_forest(edges)
         return (vertices.join(forest.select(F.col("hi").alias("id"), F.col("lo").alias("_root")),
                               "id", "left")
                 .select("id", F.coalesce(F.col("_root"), F.col("id")).alias("component")))
     ids = dense_ids(vertices)
-    forest = star_forest(_to_dense(edges, ids), max_rounds)
-    roots = (ids.join(forest.select(F.col("hi").alias("vid"), F.col("lo").alias("_root")), "vid", "left")
-             .select("id", F.coalesce(F.col("_root"), F.col("vid")).alias("_root")))
+    forest = star_forest(_to_dense(edges, ids))
+    roots = saved(ids.join(forest.select(F.col("hi").alias("vid"), F.col("lo").alias("_root")),
+                           "vid", "left")
+                  .select("id", F.coalesce(F.col("_root"), F.col("vid")).alias("_root")), "roots")
     labels = ids.select(F.col("vid").alias("_root"), F.col("id").alias("component"))
-    return roots.join(labels, "_root").select("id", "component")
+    return join_unique(roots, labels, ["_root"], ["id"], "inner").select("id", "component")
 
 
 def attach_component(rows: DataFrame, components: DataFrame, key: str = "user_id") -> DataFrame:

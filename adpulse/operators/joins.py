@@ -49,3 +49,38 @@ def broadcast_if_small(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
     both sides (sort-merge) and adaptive execution may still re-plan it.
     """
     return F.broadcast(side) if is_small(side, row_limit, byte_limit) else side
+
+
+# A key is hot when it holds more than this share of the rows, so there are at
+# most 256 hot keys however large the table is.
+HOT_SHARE = 1 / 256
+HOT_PARTS = 64
+
+
+def join_unique(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str],
+                how: str = "left", total: int | None = None, parts: int = HOT_PARTS) -> DataFrame:
+    """Join ``rows`` to ``table``, which has one row per key, without a hot task.
+
+    Rows of a hot key are dealt over ``parts`` sub-keys by a hash of
+    ``spread_by`` and only that key's single table row is repeated for each of
+    them; every other key joins as usual.  NULL keys never match.  The list of
+    hot keys is broadcast: it has at most ``1 / HOT_SHARE`` entries.
+    """
+    if total is None:
+        total = rows.count()
+    hot = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(total * HOT_SHARE))
+           .select(*keys, F.lit(True).alias("_hot")))
+    same = [F.col("r.`{}`".format(k)).eqNullSafe(F.col("h.`{}`".format(k))) for k in keys]
+    cond = same[0]
+    for s in same[1:]:
+        cond = cond & s
+    part = F.when(F.col("_hot"), F.pmod(F.xxhash64(*["r.`{}`".format(c) for c in spread_by]),
+                                        F.lit(parts))).otherwise(F.lit(0).cast("long"))
+    dealt = (rows.alias("r").join(F.broadcast(hot).alias("h"), cond, "left")
+             .select("r.*", part.alias("_part")))
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    repeated = (table.alias("r").join(F.broadcast(hot).alias("h"), cond, "left")
+                .select("r.*", F.explode(F.coalesce(every, F.array(F.lit(0).cast("long"))))
+                        .alias("_part")))
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,3 +70,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one job's written tables, under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "{}/{}-{}".format(base, name, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared work folder and read back.
+
+    Later steps start from the files, so they neither repeat the work nor
+    depend on executors that held its shuffle data.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
