@@ -1,0 +1,8 @@
+"""Make the shared documents of this folder importable."""
+
+from __future__ import annotations
+
+import os
+import sys
+
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
