@@ -25,7 +25,7 @@ HEADING_WORDS = 12
 
 _SYMBOLS = b"#*$%&|<>"
 _SEPARATORS = {b"|", "»".encode(), "›".encode(), "·".encode(), b">", b"/"}
-_SENTENCE_END = re.compile(r"[.!?…:;。！？][\"'”’»)\]]*\s*$".encode())
+_SENTENCE_END = re.compile(r"[.!?…:;。！？](?:[\"'”’»)\]])*(?:\s|$)".encode())
 _BOILERPLATE = re.compile(
     rb"(?i)licen[sc]ed under|released under|all rights reserved|terms of (?:use|service)|privacy policy"
     rb"|cookie policy|uses cookies|enable javascript|lorem ipsum|general public license")
