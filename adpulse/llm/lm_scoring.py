@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ ORDER = 5
 # 256 ** (TOP + 1) entries, whatever the size of the collection.
 TOP = 2
 BLOCK_BYTES = 32 << 20
+SCORED_BYTES = 1 << 20
 TRIE_ROWS = 1_000_000
 END = b"\n"
 
@@ -207,24 +210,27 @@ def price_grams(grams: DataFrame, order: int = ORDER) -> DataFrame:
 
 def score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Sum the returned prices over each text of one block."""
-    is_gram = answers["gram"].is_valid()
-    grams = answers.filter(is_gram)
+    grams = answers.filter(answers["gram"].is_valid())
     keys = grams["gram"].to_numpy()
     order = np.argsort(keys)
     keys, prices = keys[order], grams["value"].to_numpy()[order]
     words = answers.filter(answers["word"].is_valid())
-    counts = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
-    logs = {w: math.log10(c + 0.5) for w, c in counts.items()}
+    names, counts = words["word"].combine_chunks(), words["value"].to_numpy()
+    del answers, grams, words
+    logs = np.log10(counts + 0.5)
     out = []
-    for part in slices(docs):
+    for part in slices(docs, limit=SCORED_BYTES):
         texts = [plain(t) for t in utf8(part)]
         found, first = context_grams(texts)
+        # The end mark counts as a word of its own and is listed as the empty one.
         tokens = [[*t.split(), b""] for t in texts]
+        sizes = np.array([len(t) for t in tokens])
+        start = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        at = pc.index_in(pa.array(list(chain.from_iterable(tokens)), pa.binary()), names).to_numpy()
         out.append(pa.table({
-            "doc_id": part["doc_id"], "held_out": part["held_out"],
-            "n_tokens": [len(t) for t in tokens],
-            "n_known": [sum(1 for w in t if counts[w] > 0) for t in tokens],
-            "known_log": [math.fsum(map(logs.__getitem__, t)) for t in tokens],
+            "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": sizes,
+            "n_known": np.add.reduceat((counts[at] > 0).astype(np.int64), start),
+            "known_log": np.add.reduceat(logs[at], start),
             "score": np.add.reduceat(prices[np.searchsorted(keys, found)], first),
         }, schema=arrow_schema(SCORES)))
     return pa.concat_tables(out) if out else arrow_schema(SCORES).empty_table()

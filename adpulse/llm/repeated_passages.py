@@ -16,12 +16,12 @@ import functools
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from adpulse.llm.batches import map_documents, utf8
-from adpulse.operators.joins import join_unique
+from adpulse.operators.joins import is_small
 from adpulse.session import saved
 
 WINDOW_WORDS = 35
@@ -91,65 +91,95 @@ def smallest(words: np.ndarray, length: int, window: int) -> np.ndarray:
 
 
 def candidates(words: np.ndarray, length: int, window: int,
-               shorter: tuple[int, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows to count at one length: hash, second hash (full length only), occurrences.
+               shorter: tuple[int, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    """Windows of one text to count at one length: name, hash, second hash, occurrences.
 
-    ``shorter`` has the previous length and its hashes that repeat; full
-    windows whose smallest short hash is not among them are left out.
+    A short window is named by its hash, a full one by its first word's
+    position.  ``shorter`` has the previous length and its hashes that repeat;
+    full windows whose smallest short hash is not among them are left out.
     """
-    low = smallest(words, length, window)
-    if shorter is not None:
-        low = np.where(np.isin(smallest(words, shorter[0], window), shorter[1]), low, np.uint64(0))
     found = window_hashes(words, length)
-    span = window - length
+    open_ = np.ones(len(words) - window + 1, bool)
+    if shorter is not None:
+        open_ = np.isin(smallest(words, shorter[0], window), shorter[1])
+    if length == window:
+        at = np.flatnonzero(open_)
+        return at, found[at], window_hashes(words, length, 1)[at], np.ones(len(at), np.int64)
     # A short window is chosen if it is the smallest of some full window over it.
-    edge = np.zeros(span, np.uint64)
-    chosen = found == sliding(np.maximum, np.concatenate([edge, low, edge]), span + 1)
-    second = window_hashes(words, length, 1) if length == window else np.zeros_like(found)
-    value, at, n = np.unique(found[chosen], return_index=True, return_counts=True)
-    return value, second[chosen][at], n
+    low = np.where(open_, smallest(words, length, window), np.uint64(0))
+    edge = np.zeros(window - length, np.uint64)
+    chosen = found == sliding(np.maximum, np.concatenate([edge, low, edge]), window - length + 1)
+    value, n = np.unique(found[chosen], return_counts=True)
+    return value, value, np.zeros_like(value), n
+
+
+COUNTED = {"doc_id": "long", "name": "long", "a": "long", "b": "long", "apart": "long", "n": "long"}
 
 
 def _count_rows(docs: DataFrame, length: int, window: int, shorter: int | None) -> DataFrame:
-    """``[doc_id, a, b, n]``: the candidate windows of every document."""
+    """The candidate windows of every document, ready to be counted by ``a, b, apart``.
+
+    Windows that repeat within one slice of documents are known to repeat, so
+    only the first speaks for them in the count (``apart`` 0); the others are
+    kept apart.  A passage in very many documents thus never meets in one task.
+    """
     def make():
         def work(part):
-            ids, out = [], ([], [], [])
+            rows = []
             before = part["found"].to_pylist() if shorter else None
             for i, (doc, text) in enumerate(zip(part["doc_id"].to_pylist(), utf8(part))):
                 words = text.split()
                 if len(words) < window:
                     continue
                 known = (shorter, np.array(before[i], np.int64).view(np.uint64)) if shorter else None
-                rows = candidates(word_hashes(words), length, window, known)
-                ids.append(np.full(len(rows[0]), doc))
-                for column, values in zip(out, rows):
-                    column.append(values.view(np.int64))
-            if not ids:
-                return {"doc_id": [], "a": [], "b": [], "n": []}
-            return {"doc_id": np.concatenate(ids), **{c: np.concatenate(v) for c, v in zip("abn", out)}}
+                found = candidates(word_hashes(words), length, window, known)
+                rows.append((np.full(len(found[0]), doc), *(c.view(np.int64) for c in found)))
+            if not rows:
+                return {name: [] for name in COUNTED}
+            doc, name, a, b, n = (np.concatenate(c) for c in zip(*rows))
+            _, first, where = np.unique(a, return_index=True, return_inverse=True)
+            total = np.bincount(where, n).astype(np.int64)[where]
+            apart = np.where(first[where] == np.arange(len(a)), 0, doc | 1)
+            return {"doc_id": doc, "name": name, "a": a, "b": b, "apart": apart, "n": np.minimum(total, 2)}
         return work
 
-    return map_documents(docs, make, {"doc_id": "long", "a": "long", "b": "long", "n": "long"})
+    return map_documents(docs, make, COUNTED)
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """``[doc_id, found]``: each document's hashes that occur twice or more overall."""
-    totals = (rows.groupBy("a", "b").agg(F.sum("n").alias("_all")).where("_all > 1").select("a", "b"))
-    return (join_unique(rows.select("doc_id", "a", "b"), totals, ["a", "b"], ["doc_id"], "inner")
-            .groupBy("doc_id").agg(F.collect_list("a").alias("found")))
+    """``[doc_id, found]``: the names of each document's windows that occur twice or more overall."""
+    everywhere = F.sum("n").over(Window.partitionBy("a", "b", "apart"))
+    return (rows.withColumn("_all", everywhere).where("_all > 1")
+            .groupBy("doc_id").agg(F.collect_list("name").alias("found")))
+
+
+def _with_found(texts: DataFrame, found: DataFrame, others: bool) -> DataFrame:
+    """Add ``found`` to the texts that have it, and keep the ``others`` if asked to.
+
+    While the list of documents with findings is small enough to broadcast, no
+    other text is moved.
+    """
+    ids = found.select("doc_id")
+    if not is_small(ids):
+        return texts.join(found.hint("shuffle_hash"), "doc_id", "left" if others else "inner")
+    ids = F.broadcast(ids)
+    out = texts.join(ids, "doc_id", "left_semi").join(found.hint("shuffle_hash"), "doc_id")
+    if others:
+        none = F.lit(None).cast("array<bigint>").alias("found")
+        out = out.unionByName(texts.join(ids, "doc_id", "left_anti").select("*", none))
+    return out
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, doublings: int = 1) -> DataFrame:
-    """``[doc_id, found]``: hashes of the full windows that occur more than once.
+    """``[doc_id, found]``: where the full windows start that occur more than once.
 
     Documents without such a window have no row.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     found, before = None, None
     for length in lengths(window, doublings):
-        rows = texts if found is None else texts.join(found.hint("shuffle_hash"), "doc_id")
-        found = saved(_repeated(saved(_count_rows(rows, length, window, before), "windows")), "repeated")
+        rows = texts if found is None else _with_found(texts, found, others=False)
+        found = saved(_repeated(_count_rows(rows, length, window, before)), "repeated")
         before = length
     return found
 
@@ -177,11 +207,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, doubli
                 words = text.split()
                 kept = words
                 if known:
-                    starts = np.isin(window_hashes(word_hashes(words), window),
-                                     np.array(known, np.int64).view(np.uint64)).astype(np.int64)
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    edges[:len(starts)] += starts
-                    edges[window:] -= starts
+                    edges = np.zeros(max(len(words), max(known) + window) + 1, np.int64)
+                    np.add.at(edges, known, 1)
+                    np.add.at(edges, np.array(known) + window, -1)
                     kept = [w for w, inside in zip(words, np.cumsum(edges).tolist()) if not inside]
                 joined = b" ".join(kept)
                 out["n_words"].append(len(words))
@@ -192,5 +220,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, doubli
             return {**out, "doc_id": part["doc_id"]}
         return work
 
-    marked = docs.select("doc_id", "text").join(found.hint("shuffle_hash"), "doc_id", "left")
-    return map_documents(marked, make, columns)
+    return map_documents(_with_found(docs.select("doc_id", "text"), found, others=True), make, columns)
