@@ -11,8 +11,11 @@ their own documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.session import saved
@@ -50,22 +53,44 @@ def targets(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, share: float =
     return out
 
 
-def deal_blocks(blocks: list[int], shards: int, seed: int = SEED) -> np.ndarray:
-    """``[shard, source]`` block counts; columns sum to ``blocks``, rows are equal to within one."""
-    out = np.zeros((shards, len(blocks)), dtype=np.int64)
-    total = sum(blocks)
-    open_ = [(0, shards, np.array(blocks, dtype=np.int64))]
+def deal_blocks(blocks: list[int], shards: int, first: int = 0, last: int | None = None,
+                seed: int = SEED) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Which blocks of every source the shards from ``first`` to before ``last`` get.
+
+    Yields the shard, and per source its first block and the one after its
+    last.  All shards together get every block once and hold equally many, to
+    within one.  A node's draw depends on its place in the tree alone, so any
+    range of shards can be worked out by itself.
+    """
+    total, last = sum(blocks), shards if last is None else last
+    open_ = [(0, shards, np.zeros(len(blocks), np.int64), np.array(blocks, dtype=np.int64))]
     while open_:
-        low, high, quota = open_.pop()
+        low, high, start, quota = open_.pop()
+        if high <= first or low >= last:
+            continue
         if high - low == 1:
-            out[low] = quota
+            yield low, start, start + quota
             continue
         middle = (low + high) // 2
         size = total * middle // shards - total * low // shards
         draw = np.random.default_rng([seed, low, high])
         left = draw.multivariate_hypergeometric(quota, size, method="marginals")
-        open_ += [(low, middle, left), (middle, high, quota - left)]
-    return out
+        open_ += [(low, middle, start, left), (middle, high, start + left, quota - left)]
+
+
+def block_owners(spark: SparkSession, blocks: list[int], shards: int, seed: int = SEED) -> DataFrame:
+    """``[_source, _b, _shard]``: the shard of every block, dealt in parallel."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["id"].to_pylist()
+            for shard, low, high in deal_blocks(blocks, shards, ids[0], ids[-1] + 1, seed):
+                yield pa.RecordBatch.from_pydict({
+                    "_source": pa.array(range(len(blocks)), pa.int32()),
+                    "_shard": pa.array([shard] * len(blocks), pa.int64()), "_low": low, "_high": high})
+
+    ranges = spark.range(shards).mapInArrow(deal, "_source int, _shard long, _low long, _high long")
+    return (ranges.where("_low < _high")
+            .select("_source", "_shard", F.explode(F.sequence("_low", F.col("_high") - 1)).alias("_b")))
 
 
 def _with_offsets(rows: DataFrame, count: int) -> DataFrame:
@@ -120,9 +145,6 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     take = [round(g) for g in goal]
     blocks = [-(-t // block_words) for t in take]
     shards = max(1, -(-sum(take) // shard_words))
-    # Blocks of a source go to the shards in stream order, which is random.
-    ends = np.cumsum(deal_blocks(blocks, shards, seed), axis=0)
-
     sources = spark.createDataFrame(
         [(i, r["source"], r["size"], g, t) for i, (r, g, t) in enumerate(zip(found, goal, take))],
         "_source int, _name string, source_size long, target double, _take long")
@@ -138,12 +160,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
                         part(F.col("_at")).alias("first_taken"), part(again).alias("second_taken"),
                         F.floor(F.col("_at") / block_words).alias("_b1"),
                         F.floor(again / block_words).alias("_b2"))
-    owners = spark.createDataFrame(
-        [(s, shard, int(ends[shard - 1, s]) if shard else 0, int(ends[shard, s]))
-         for s in range(len(found)) for shard in range(shards)
-         if ends[shard, s] > (ends[shard - 1, s] if shard else 0)],
-        "_source int, _shard int, _low long, _high long")
-    owners = owners.select("_source", "_shard", F.explode(F.sequence("_low", F.col("_high") - 1)).alias("_b"))
+    # Blocks of a source go to the shards in stream order, which is random.
+    owners = block_owners(spark, blocks, shards, seed)
     for name, block, taken in (("first_shard", "_b1", "first_taken"), ("second_shard", "_b2", "second_taken")):
         side = owners.select("_source", F.col("_shard").alias("_s"), F.col("_b").alias(block))
         out = (out.join(side, ["_source", block], "left")

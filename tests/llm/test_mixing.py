@@ -19,10 +19,17 @@ def test_targets_share_the_excess():
 
 def test_blocks_are_dealt_exactly():
     blocks = [17, 0, 400, 3]
-    got = mixing.deal_blocks(blocks, 7)
-    assert got.sum(axis=0).tolist() == blocks and (got >= 0).all()
-    assert np.ptp(got.sum(axis=1)) <= 1
-    assert (got == mixing.deal_blocks(blocks, 7)).all()
+    got = sorted(mixing.deal_blocks(blocks, 7), key=lambda x: x[0])
+    assert [shard for shard, _, _ in got] == list(range(7))
+    # Every source's ranges follow each other without a gap or an overlap.
+    edge = np.zeros(4, int)
+    for _, low, high in got:
+        assert (low == edge).all() and (high >= low).all()
+        edge = high
+    assert edge.tolist() == blocks
+    assert np.ptp([(high - low).sum() for _, low, high in got]) <= 1
+    some = sorted(mixing.deal_blocks(blocks, 7, 2, 5), key=lambda x: x[0])
+    assert [str(x) for x in some] == [str(x) for x in got[2:5]]
 
 
 def test_plan_meets_targets(spark):
