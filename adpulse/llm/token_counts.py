@@ -1,27 +1,23 @@
-"""Token counts from a broadcast table of frequent pieces and a cache of the rest.
+"""Token counts from a broadcast table of frequent words and a cache of the rest.
 
 The vocabulary must drop white space, so that the tokens of a text are the
 tokens of its white-space separated pieces put together.  Most pieces are
-found in a small table of frequent ones that every task holds; the others are
-encoded where they occur and remembered by the worker.  No piece is shuffled
-to be encoded.
+found in a small table of frequent words that every task holds; the others are
+encoded where they occur and remembered by the worker.  Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
-from collections import Counter
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpulse.llm.batches import map_documents, utf8
 
-FREQUENT_PIECES = 50_000
 CACHED_PIECES = 400_000
 
 
@@ -37,35 +33,24 @@ def piece_lengths(tokenizer: Tokenizer, pieces: list[bytes]) -> dict[bytes, int]
     return dict(zip(pieces, map(len, coded)))
 
 
-def frequent_pieces(docs: DataFrame, size: int = FREQUENT_PIECES) -> list[bytes]:
-    """The pieces that occur most often in all documents, ``size`` at most.
+def frequent_pieces(definition: str) -> list[bytes]:
+    """The plain words that the vocabulary holds whole.
 
-    Every task counts its own pieces and reports its most frequent ones.  The
-    list only decides what is looked up fast; counts never depend on it.
+    A vocabulary keeps a word whole because it is frequent, so the table needs
+    no pass over the documents and has a fixed size.  The list only decides
+    what is looked up fast; counts never depend on it.
     """
-    def count(batches):
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in utf8(batch):
-                seen.update(text.split())
-            if len(seen) > 8 * size:
-                seen = Counter(dict(seen.most_common(4 * size)))
-        top = seen.most_common(size)
-        yield pa.RecordBatch.from_pydict({"piece": [p for p, _ in top], "n": [n for _, n in top]},
-                                         schema=pa.schema([("piece", pa.binary()), ("n", pa.int64())]))
-
-    found = docs.select("text").mapInArrow(count, "piece binary, n long")
-    top = (found.groupBy("piece").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "piece").limit(size))
-    return [bytes(r["piece"]) for r in top.collect()]
+    model = json.loads(definition)["model"]
+    end = model.get("end_of_word_suffix") or ""
+    return [token.removesuffix(end).encode("ascii") for token in model["vocab"]
+            if token.endswith(end) and token.isascii() and token != end]
 
 
 # Piece lengths kept by one Python worker between its tasks, per vocabulary.
 _worker_caches: dict[str, dict[bytes, int]] = {}
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048,
-                 frequent: int = FREQUENT_PIECES) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
     """``[doc_id, n_bytes, n_tokens, over_limit]``, one row per input row.
 
     ``tokenizer_file`` is a ``tokenizers`` definition that drops white space.
@@ -74,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048,
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    common = piece_lengths(_tokenizer(definition), frequent_pieces(docs, frequent))
+    common = piece_lengths(_tokenizer(definition), frequent_pieces(definition))
     shared = spark.sparkContext.broadcast((definition, common))
 
     def make():
