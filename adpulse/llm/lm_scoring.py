@@ -15,8 +15,7 @@ that asked.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,8 +31,9 @@ ORDER = 5
 # Contexts up to this length form a table that every task holds: it has at most
 # 256 ** (TOP + 1) entries, whatever the size of the collection.
 TOP = 2
-BLOCK_BYTES = 32 << 20
-SCORED_BYTES = 1 << 20
+BLOCK_BYTES = 24 << 20
+# Positions that are looked up at once, however long a text is.
+WINDOW_BYTES = 1 << 19
 TRIE_ROWS = 1_000_000
 END = b"\n"
 
@@ -47,50 +47,73 @@ def plain(text: bytes) -> bytes:
     return b" ".join(text.lower().split())
 
 
-def context_grams(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Every context with the byte after it as one number, and each text's first position.
+def context_grams(texts: list[bytes], order: int = ORDER,
+                  window: int = WINDOW_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every context with the byte after it as one number, and the index of its text.
 
     A text starts after ``order`` end marks and closes with one, so a text of
-    ``n`` bytes gives ``n + 1`` numbers.
+    ``n`` bytes gives ``n + 1`` numbers.  They come in windows of bounded size.
     """
     raw = np.frombuffer(b"".join(END * order + t + END for t in texts), dtype=np.uint8)
     sizes = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    grams = np.zeros(len(raw) - order, dtype=np.int64)
-    for j in range(order + 1):
-        grams = (grams << 8) | raw[j:len(raw) - order + j]
-    # Positions of the marks between two texts predict nothing.
-    at = np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * order, sizes)
-    return grams[at], first
+    stop = np.cumsum(sizes + order)
+    for at in range(0, len(raw) - order, window):
+        part = raw[at:at + window + order]
+        grams = np.zeros(len(part) - order, dtype=np.int64)
+        for j in range(order + 1):
+            grams <<= 8
+            grams |= part[j:len(part) - order + j]
+        place = np.arange(at, at + len(grams))
+        owner = np.searchsorted(stop, place, side="right")
+        # Positions of the marks between two texts predict nothing.
+        real = place < stop[owner] - order
+        yield owner[real], grams[real]
+
+
+def tokens(texts: list[bytes]) -> pa.ListArray:
+    """The words of every text and then one empty word, which stands for its end."""
+    return pc.split_pattern(pa.array([t + b" " if t else t for t in texts], pa.binary()), " ")
 
 
 def _merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(where, np.concatenate(counts), len(distinct)).astype(np.int64)
+    every = np.concatenate(keys)
+    if not len(every):
+        return every, np.zeros(0, np.int64)
+    # A stable sort merges runs that are already sorted.
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    return every[first], np.add.reduceat(np.concatenate(counts)[order], first)
+
+
+def _count_words(texts: list[bytes], learn: bool) -> pa.Table:
+    found = pc.value_counts(tokens(texts).flatten())
+    n = found.field("counts")
+    return pa.table({"word": found.field("values"), "n": n if learn else pa.array(np.zeros(len(n), np.int64))})
+
+
+def _sum_words(parts: list[pa.Table]) -> pa.Table:
+    return (pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            .rename_columns({"n_sum": "n"}))
 
 
 def report_block(docs: pa.Table) -> pa.Table:
     """What one block holds: each distinct gram and word with its count in training texts."""
     grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    words: Counter = Counter()
+    words = _count_words([], True)
     for part in slices(docs):
         texts = [plain(t) for t in utf8(part)]
-        for learn in (True, False):
-            chosen = [t for t, held in zip(texts, part["held_out"].to_pylist()) if held != learn]
-            if not chosen:
-                continue
-            distinct, n = np.unique(context_grams(chosen)[0], return_counts=True)
-            grams.append(distinct)
-            counts.append(n if learn else np.zeros_like(n))
-            for t in chosen:
-                if learn:
-                    words.update(t.split())
-                else:
-                    words.update(dict.fromkeys(t.split(), 0))
-            words[b""] += len(chosen) if learn else 0
-        if len(grams) > 16:
-            merged = _merge_counts(grams, counts)
-            grams, counts = [merged[0]], [merged[1]]
+        held = np.array(part["held_out"].to_pylist(), bool)
+        for owner, found in context_grams(texts):
+            for learn in (True, False):
+                distinct, n = np.unique(found[held[owner] != learn], return_counts=True)
+                grams.append(distinct)
+                counts.append(n if learn else np.zeros_like(n))
+            if len(grams) > 6:
+                merged = _merge_counts(grams, counts)
+                grams, counts = [merged[0]], [merged[1]]
+        words = _sum_words([words] + [_count_words([t for t, h in zip(texts, held) if h != learn], learn)
+                                      for learn in (True, False)])
     distinct, n = _merge_counts(grams, counts)
     block = docs["block"][0].as_py()
     schema = arrow_schema(REPORT)
@@ -98,7 +121,7 @@ def report_block(docs: pa.Table) -> pa.Table:
         pa.table({"block": np.full(len(distinct), block), "gram": distinct,
                   "word": pa.nulls(len(distinct), pa.binary()), "n": n}, schema=schema),
         pa.table({"block": np.full(len(words), block), "gram": pa.nulls(len(words), pa.int64()),
-                  "word": list(words.keys()), "n": list(words.values())}, schema=schema)])
+                  "word": words["word"], "n": words["n"]}, schema=schema)])
 
 
 class ContextTrie:
@@ -211,27 +234,25 @@ def price_grams(grams: DataFrame, order: int = ORDER) -> DataFrame:
 def score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Sum the returned prices over each text of one block."""
     grams = answers.filter(answers["gram"].is_valid())
-    keys = grams["gram"].to_numpy()
-    order = np.argsort(keys)
-    keys, prices = keys[order], grams["value"].to_numpy()[order]
+    known, prices = pd.Index(grams["gram"].to_numpy()), grams["value"].to_numpy()
     words = answers.filter(answers["word"].is_valid())
     names, counts = words["word"].combine_chunks(), words["value"].to_numpy()
     del answers, grams, words
     logs = np.log10(counts + 0.5)
     out = []
-    for part in slices(docs, limit=SCORED_BYTES):
+    for part in slices(docs):
         texts = [plain(t) for t in utf8(part)]
-        found, first = context_grams(texts)
-        # The end mark counts as a word of its own and is listed as the empty one.
-        tokens = [[*t.split(), b""] for t in texts]
-        sizes = np.array([len(t) for t in tokens])
-        start = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        at = pc.index_in(pa.array(list(chain.from_iterable(tokens)), pa.binary()), names).to_numpy()
+        score = np.zeros(len(texts))
+        for owner, found in context_grams(texts):
+            score += np.bincount(owner, prices[known.get_indexer(found)], len(texts))
+        listed = tokens(texts)
+        at = pc.index_in(listed.flatten(), names).to_numpy()
+        start = listed.offsets.to_numpy()[:-1]
         out.append(pa.table({
-            "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": sizes,
+            "doc_id": part["doc_id"], "held_out": part["held_out"],
+            "n_tokens": listed.value_lengths().cast(pa.int64()),
             "n_known": np.add.reduceat((counts[at] > 0).astype(np.int64), start),
-            "known_log": np.add.reduceat(logs[at], start),
-            "score": np.add.reduceat(prices[np.searchsorted(keys, found)], first),
+            "known_log": np.add.reduceat(logs[at], start), "score": score,
         }, schema=arrow_schema(SCORES)))
     return pa.concat_tables(out) if out else arrow_schema(SCORES).empty_table()
 
