@@ -79,5 +79,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     depend on executors that held its shuffle data.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
