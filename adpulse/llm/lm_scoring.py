@@ -75,6 +75,13 @@ def tokens(texts: list[bytes]) -> pa.ListArray:
     return pc.split_pattern(pa.array([t + b" " if t else t for t in texts], pa.binary()), " ")
 
 
+def _bounded_slices(docs: pa.Table) -> Iterator[pa.Table]:
+    """Slices of a block; memory that the one before has freed goes back to the system."""
+    for part in slices(docs):
+        yield part
+        pa.default_memory_pool().release_unused()
+
+
 def _merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     every = np.concatenate(keys)
     if not len(every):
@@ -101,7 +108,7 @@ def report_block(docs: pa.Table) -> pa.Table:
     """What one block holds: each distinct gram and word with its count in training texts."""
     grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     words = _count_words([], True)
-    for part in slices(docs):
+    for part in _bounded_slices(docs):
         texts = [plain(t) for t in utf8(part)]
         held = np.array(part["held_out"].to_pylist(), bool)
         for owner, found in context_grams(texts):
@@ -240,7 +247,7 @@ def score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
     del answers, grams, words
     logs = np.log10(counts + 0.5)
     out = []
-    for part in slices(docs):
+    for part in _bounded_slices(docs):
         texts = [plain(t) for t in utf8(part)]
         score = np.zeros(len(texts))
         for owner, found in context_grams(texts):
