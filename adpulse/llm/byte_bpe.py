@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
 
@@ -36,12 +36,32 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in content.splitlines() if line.strip())}
 
 
+class PieceCache(dict):
+    """Token ids per short piece of text, remembered up to a bound."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> list[int]:
+        found = self.encode(piece.encode("utf-8"))
+        if len(piece) <= CACHED_PIECE_CHARS:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = tuple(found)
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        # The next shorter token that starts like a token, if any.
+        self.shorter = {rank: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
+                        for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         # One character per byte, since the automaton works on text.
         self.matches = ahocorasick.Automaton()
@@ -49,17 +69,25 @@ class ByteBpe:
             self.matches.add_word(token.decode("latin-1"), rank)
         self.matches.make_automaton()
         self.fits = functools.lru_cache(maxsize=1_000_000)(self._fits)
-        self._pieces: dict[str, list[int]] = {}
+        self.pieces = PieceCache(self.encode_piece)
 
     def merge(self, piece: bytes) -> list[int]:
         """Replay the merge rules: join the neighbours of lowest rank, leftmost first."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        never = len(self.ranks)
+
+        def rank(at: int) -> int:
+            return self.ranks.get(parts[at] + parts[at + 1], never)
+
+        ranks = [rank(at) for at in range(len(parts) - 1)]
+        while ranks and (lowest := min(ranks)) < never:
+            at = ranks.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank(at)
+            if at:
+                ranks[at - 1] = rank(at - 1)
         return [self.ranks[p] for p in parts]
 
     def _fits(self, left: int, right: int) -> bool:
@@ -69,38 +97,39 @@ class ByteBpe:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        starts: list[list[int]] = [[] for _ in piece]
-        for end, token in self.matches.iter(piece.decode("latin-1")):
-            starts[end + 1 - len(self.tokens[token])].append(token)
+        letters = piece.decode("latin-1")
+        # Mostly the longest matches one after another already fit.
+        path = [token for _, token in self.matches.iter_long(letters)]
+        if all(map(self.fits, path, path[1:])):
+            return path
+        return self._backtrack(letters)
+
+    def _backtrack(self, piece: str) -> list[int]:
         dead = bytearray(len(piece) + 1)
         path: list[int] = []
-        at = 0
-        # starts[at] lists the matches from short to long; those tried are popped.
-        while at < len(piece):
-            while starts[at]:
-                token = starts[at].pop()
-                end = at + len(self.tokens[token])
-                if not dead[end] and (not path or self.fits(path[-1], token)):
-                    path.append(token)
-                    at = end
-                    break
-            else:
+        at, token = 0, self._longest(piece, 0)
+        while True:
+            while token is not None and (dead[at + self.sizes[token]] or path and not self.fits(path[-1], token)):
+                token = self.shorter[token]
+            if token is None:
+                # No token leads on from here: give the last one up for a shorter one.
                 dead[at] = 1
-                at -= len(self.tokens[path.pop()])
-        return path
-
-    def _encode_cached(self, piece: str) -> list[int]:
-        found = self._pieces.get(piece)
-        if found is None:
-            found = self.encode_piece(piece.encode("utf-8"))
-            if len(piece) <= CACHED_PIECE_CHARS:
-                if len(self._pieces) >= CACHED_PIECES:
-                    self._pieces.clear()
-                self._pieces[piece] = found
-        return found
+                token = path.pop()
+                at -= self.sizes[token]
+                token = self.shorter[token]
+                continue
+            path.append(token)
+            at += self.sizes[token]
+            if at == len(piece):
+                return path
+            token = self._longest(piece, at)
+
+    def _longest(self, piece: str, at: int) -> int:
+        """The longest token at one place; there is one, since every byte is a token."""
+        return next(self.matches.iter_long(piece, at))[1]
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._encode_cached, self.split(text))))
+        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
