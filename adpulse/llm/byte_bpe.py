@@ -26,7 +26,7 @@ from adpulse.llm.batches import map_documents
 # How texts are split before encoding: contractions, letters, digits, other
 # signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 CACHED_PIECE_CHARS = 64
 
 
