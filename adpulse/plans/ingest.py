@@ -37,41 +37,46 @@ def cast_log_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_log.cast_log_columns(log_lines(spark, tables_dir))
 
 
-def ingest_log(lines: DataFrame, out_dir: str, line_col: str = "line",
-               keep_rejected: tuple[str, ...] = ("line_id", "file_name")) -> tuple[str, str]:
-    """Write accepted lines as typed Snappy Parquet and rejected ones to quarantine.
-
-    Returns ``(log_path, quarantine_path)`` under ``out_dir``.  Both writes
-    fail if their folder already exists, so a rerun never mixes outputs.
-    """
-    log_path = "{}/{}".format(out_dir.rstrip("/"), LOG_FOLDER)
-    quarantine_path = "{}/{}".format(out_dir.rstrip("/"), QUARANTINE_FOLDER)
+def write_log(lines: DataFrame, out_dir: str, line_col: str = "line") -> str:
+    """Write the accepted lines as typed Snappy Parquet; returns the new folder."""
+    path = "{}/{}".format(out_dir.rstrip("/"), LOG_FOLDER)
     (raw_log.cast_log_columns(lines, line_col)
-     .write.option("compression", "snappy").mode("errorifexists").parquet(log_path))
+     .write.option("compression", "snappy").mode("errorifexists").parquet(path))
+    return path
+
+
+def write_rejected(lines: DataFrame, out_dir: str, line_col: str = "line") -> str:
+    """Write the rejected lines with all their columns and field counts; returns the new folder."""
+    path = "{}/{}".format(out_dir.rstrip("/"), QUARANTINE_FOLDER)
     (raw_log.rejected_log_lines(lines, line_col)
-     .select(*keep_rejected, line_col, "n_fields")
-     .write.option("compression", "snappy").mode("errorifexists").parquet(quarantine_path))
-    return log_path, quarantine_path
+     .write.option("compression", "snappy").mode("errorifexists").parquet(path))
+    return path
+
+
+def ingest_text(spark: SparkSession, log_path: str, out_dir: str) -> tuple[str, str]:
+    """Ingest raw log files: the typed log and the rejected lines, each in its own folder.
+
+    ``log_path`` is a file, a folder or a pattern.  Both writes fail if their
+    folder already exists, so a rerun never mixes outputs.
+    """
+    lines = raw_log.read_log_text(spark, log_path)
+    return write_log(lines, out_dir), write_rejected(lines, out_dir)
 
 
 def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run ingest into a new folder and return its quarantine table read back."""
-    out = new_work_dir(spark, "ingest")
-    _, quarantine = ingest_log(log_lines(spark, tables_dir), out)
-    return spark.read.parquet(quarantine).select("line_id", "file_name", "line", "n_fields")
+    """Write the lines that ingest drops to a new quarantine folder and read them back."""
+    path = write_rejected(log_lines(spark, tables_dir), new_work_dir(spark, "ingest"))
+    return spark.read.parquet(path).select("line_id", "file_name", "line", "n_fields")
 
 
 def raw_log_location_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the raw lines into a new folder, then report the nine measures per location."""
-    out = new_work_dir(spark, "ingest")
-    log_path, _ = ingest_log(log_lines(spark, tables_dir), out)
-    return reports.location_report(spark.read.parquet(log_path))
+    return reports.location_report(sink_parquet(spark, tables_dir))
 
 
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the raw lines into a new folder and return the typed log read back."""
-    log_path, _ = ingest_log(log_lines(spark, tables_dir), new_work_dir(spark, "ingest"))
-    return spark.read.parquet(log_path)
+    return spark.read.parquet(write_log(log_lines(spark, tables_dir), new_work_dir(spark, "ingest")))
 
 
 def rejected_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
