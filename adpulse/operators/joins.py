@@ -41,16 +41,6 @@ def is_small(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
     return n <= row_limit and b <= byte_limit
 
 
-def broadcast_if_small(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
-                       byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Hint a broadcast join for ``side`` only when :func:`is_small` proves it small.
-
-    Beyond the limits the side is returned unchanged, so the join shuffles
-    both sides (sort-merge) and adaptive execution may still re-plan it.
-    """
-    return F.broadcast(side) if is_small(side, row_limit, byte_limit) else side
-
-
 # A key is hot when it holds more than this share of the rows, so there are at
 # most 256 hot keys however large the table is.
 HOT_SHARE = 1 / 256
@@ -84,3 +74,14 @@ def join_unique(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: l
                 .select("r.*", F.explode(F.coalesce(every, F.array(F.lit(0).cast("long"))))
                         .alias("_part")))
     return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join ``rows`` to a lookup ``table`` with one row per ``key``.
+
+    The table is broadcast only when :func:`is_small` proves it small;
+    otherwise both sides shuffle and hot keys are dealt over many tasks.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, "left")
+    return join_unique(rows, table, [key], rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ids import primary_user_id
 from adpulse.functions.text import not_blank
-from adpulse.operators.joins import broadcast_if_small
+from adpulse.operators.joins import join_lookup
 from adpulse.operators.measures import measure_aggregates
 from adpulse.schema import LOCATION_KEYS, MEASURE_INPUT_COLUMNS
 
@@ -56,7 +56,7 @@ def resolve_app_name(log: DataFrame, app_dict: DataFrame,
     ``appid`` pass through.
     """
     names = app_dict.select("appid", F.col("appname").alias("_dict_name"))
-    joined = log.join(broadcast_if_small(names), on="appid", how="left")
+    joined = join_lookup(log, names, "appid")
     resolved = (F.when(not_blank(F.col("appname")), F.col("appname"))
                 .when(F.col("_dict_name").isNotNull(), F.col("_dict_name"))
                 .otherwise(F.lit(unknown_label)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import not_blank, utf16_length
-from adpulse.operators.joins import is_small
+from adpulse.operators.joins import is_small, join_lookup
 
 
 @dataclass(frozen=True)
@@ -134,9 +134,7 @@ def with_dictionary_names(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     proven-small dictionary costs one lookup per row and keeps a single pass.
     """
     names = app_dict.select("appid", F.col("appname").alias(DICT_NAME_COL))
-    if is_small(names):
-        names = F.broadcast(names)
-    return log.join(names, on="appid", how="left")
+    return join_lookup(log, names, "appid")
 
 
 def generator_inputs(generators, keywords: bool) -> list[str]:
