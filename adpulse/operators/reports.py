@@ -7,7 +7,7 @@ log) costs one partial row per task, not a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import primary_user_id
@@ -92,3 +92,21 @@ def approx_users_by_app(log: DataFrame, app_dict: DataFrame,
     named = resolve_app_name(with_user, app_dict, unknown_label, keep=("user_id",))
     return named.groupBy("appname").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("users"))
+
+
+def request_day() -> Column:
+    """The date in the first ten characters of ``requestdate``, with ``-`` or ``/``; else NULL."""
+    text = F.substring("requestdate", 1, 10)
+    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyy/MM/dd"))
+
+
+def daily_active_users(log: DataFrame, rsd: float = USERS_SKETCH_RSD) -> DataFrame:
+    """``[day, users, users_sketched]``: distinct primary users per day, exact and estimated.
+
+    Rows without a user are ignored; rows without a valid date share the day NULL.
+    """
+    seen = (log.select(request_day().alias("day"), primary_user_id().alias("user_id"))
+            .where(F.col("user_id").isNotNull()).distinct())
+    return seen.groupBy("day").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.approx_count_distinct("user_id", rsd).cast("long").alias("users_sketched"))

@@ -63,6 +63,10 @@ def approx_users_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        app_dictionary(spark, tables_dir))
 
 
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_active_users(read_ad_log(spark, tables_dir))
+
+
 def scan_log_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed log, also exposed to SQL as the temporary view ``log``."""
     log = read_ad_log(spark, tables_dir)

@@ -94,3 +94,11 @@ def test_distinct_user_estimates_are_close(spark):
     within = sum(abs(est[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
     assert within >= 0.95 * len(exact)
     assert all(abs(est[k] - n) <= max(3, 0.15 * n) for k, n in exact.items())
+
+
+def test_daily_active_users(spark):
+    dates = [("a", "2026-06-01 10:00:00"), ("a", "2026/06/01 11:00:00"), ("b", "2026-06-01"), ("a", "2026-06-02"),
+             ("", "2026-06-03"), ("c", "n/a"), ("d", "2026-13-01"), ("e", "")]
+    log = log_rows(spark, [{"imei": i, "requestdate": d} for i, d in dates])
+    got = {str(r.day): (r.users, r.users_sketched) for r in reports.daily_active_users(log).collect()}
+    assert got == {"2026-06-01": (2, 2), "2026-06-02": (1, 1), "None": (3, 3)}
