@@ -4,9 +4,13 @@
     spark-submit --py-files adpulse.zip adpulse/__main__.py location_report \
         hdfs:///data/adlog/2026-06-02 hdfs:///out/location_report
 
+    python -m adpulse daily_profile_job /data/tables --set day=20260603 --set store=/data/profile-store
+
 The job is any function ``job(spark, tables_dir)`` of the ``adpulse.plans``
 modules (for example ``location_report``, ``user_profiles``,
-``unified_profile_job``); ``--list`` prints them.
+``unified_profile_job``); ``--list`` prints them with the arguments that
+``--set`` can give.  A job told where to write by ``store`` or ``path`` needs no
+output folder.
 """
 
 from __future__ import annotations
@@ -17,10 +21,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from adpulse.plans import exports, ingest, people, profiling, reports, stores
+from adpulse.plans import exports, ingest, people, profiling, reports, stores, streams
 from adpulse.session import build_session
 
-JOB_MODULES = (ingest, reports, profiling, people, stores, exports)
+JOB_MODULES = (ingest, reports, profiling, people, stores, exports, streams)
 
 
 def find_job(name: str):
@@ -44,24 +48,41 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
+def text_arguments(fn) -> list[str]:
+    """Names of the job's further arguments that are plain text, such as ``day`` or ``store``."""
+    params = list(inspect.signature(fn).parameters.values())[2:]
+    return [p.name for p in params if str(p.annotation) in ("str", "str | None")]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="adpulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name, e.g. location_report")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("output", nargs="?", help="folder to write the result to (Parquet)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="further argument of the job, e.g. day=20260603")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            print(" ".join([name, *("[{}=]".format(a) for a in text_arguments(find_job(name)))]))
         return 0
-    if not (args.job and args.tables_dir and args.output):
-        parser.error("job, tables_dir and output are required")
+    if not (args.job and args.tables_dir):
+        parser.error("job and tables_dir are required")
     fn = find_job(args.job)
     if fn is None:
         parser.error("unknown job {!r}; use --list".format(args.job))
+    given = dict(item.partition("=")[::2] for item in args.set)
+    unknown = sorted(set(given) - set(text_arguments(fn)))
+    if unknown:
+        parser.error("{} has no argument {}".format(args.job, ", ".join(unknown)))
+    if not args.output and not {"store", "path"} & set(given):
+        parser.error("an output folder is required")
     spark = build_session(args.master, "adpulse-" + args.job)
-    fn(spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
+    result = fn(spark, args.tables_dir, **given)
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -98,19 +98,22 @@ def _missing(areas: Column) -> Column:
 
 
 def used_cells(cells: DataFrame) -> DataFrame:
-    """Distinct cells used by events, each with its smallest point (by longitude, then latitude)."""
-    return cells.groupBy("geohash").agg(
-        F.min(F.struct("longitude", "latitude")).alias("_point"))
+    """Distinct cells used by events, each with its smallest point (by longitude, then latitude).
+
+    The smallest latitude is taken per cell and longitude first: minima of
+    plain numbers are hashed, a minimum of pairs would sort every event.
+    """
+    lows = cells.groupBy("geohash", "longitude").agg(F.min("latitude").alias("latitude"))
+    return lows.groupBy("geohash").agg(F.min("longitude").alias("longitude"),
+                                       F.min_by("latitude", "longitude").alias("latitude"))
 
 
 def area_cache_missing_cells(cells: DataFrame, area_cache: DataFrame) -> DataFrame:
     """``[geohash, longitude, latitude]``: used cells the cache lacks or holds empty."""
-    used = used_cells(cells)
     cache = area_cache.select("geohash", F.col("areas").alias("_cached"))
-    return (used.join(cache, "geohash", "left")
+    return (used_cells(cells).join(cache, "geohash", "left")
             .where(_missing(F.col("_cached")))
-            .select("geohash", F.col("_point.longitude").alias("longitude"),
-                    F.col("_point.latitude").alias("latitude")))
+            .select("geohash", "longitude", "latitude"))
 
 
 def refresh_area_cache(cells: DataFrame, area_cache: DataFrame, extracted: DataFrame) -> DataFrame:

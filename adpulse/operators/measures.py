@@ -74,6 +74,17 @@ def bid_measures(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> Data
     )
 
 
+# What the win measures of a row known to be a win read.
+WIN_INPUTS = ("winprice", "adpayment")
+
+
+def win_aggregates() -> list[Column]:
+    """``wins``, ``ad_spend`` and ``ad_cost`` summed over rows that are all wins."""
+    return [F.count(F.lit(1)).alias("wins"),
+            (F.sum("winprice") / F.lit(PRICE_UNIT)).alias("ad_spend"),
+            (F.sum("adpayment") / F.lit(PRICE_UNIT)).alias("ad_cost")]
+
+
 def measure_aggregates() -> list[Column]:
     """The nine summed measures; amounts are summed first and divided once."""
     won = win()

@@ -85,6 +85,38 @@ def serialize_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     return profiles.groupBy(key).agg(packed.alias("tags"))
 
 
+# A packed profile, with a comma added at its end, is a row of pairs: a tag of
+# one or more items, then the first item of 1 to 9 digits, its weight.
+_PACKED_PAIR = r"\G([^,]*+,(?:(?![0-9]{1,9},)[^,]*+,)*+)([0-9]{1,9}),"
+
+
+def unpack_profiles(packed: DataFrame) -> DataFrame:
+    """One row per ``[tag, weight]`` pair of the text column ``tags``; other columns stay.
+
+    Commas inside a tag stay, items after the last weight are ignored, and
+    NULL or empty text has no pairs.
+    """
+    text = F.concat(F.col("tags"), F.lit(","))
+    found = [F.regexp_extract_all(text, F.lit(_PACKED_PAIR), F.lit(g)) for g in (1, 2)]
+    others = [c for c in packed.columns if c != "tags"]
+    return (packed.select(*others, F.explode(F.arrays_zip(found[0].alias("tag"), found[1].alias("weight")))
+                          .alias("_pair"))
+            .select(*others, F.expr("left(_pair.tag, length(_pair.tag) - 1)").alias("tag"),
+                    F.col("_pair.weight").cast("long").alias("weight")))
+
+
+def profile_history(store: DataFrame) -> DataFrame:
+    """``[user_id, tag, weight, days, last_day]`` over all stored days of a user.
+
+    Days are merged first, so a tag repeated within a day adds its weights but
+    counts that day once.
+    """
+    daily = (unpack_profiles(store.select("user_id", "day", "tags"))
+             .groupBy("user_id", "tag", "day").agg(F.sum("weight").alias("weight")))
+    return daily.groupBy("user_id", "tag").agg(
+        F.sum("weight").alias("weight"), F.count("day").alias("days"), F.max("day").alias("last_day"))
+
+
 def preview_profiles(packed: DataFrame, key: str = "user_id", n: int = PREVIEW_ROWS) -> DataFrame:
     """The ``n`` whole packed profiles with the smallest keys (a top-k, not a sort)."""
     return packed.orderBy(key).limit(n)

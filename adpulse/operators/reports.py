@@ -7,13 +7,15 @@ log) costs one partial row per task, not a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.dates import request_day
 from adpulse.functions.ids import primary_user_id
 from adpulse.functions.text import not_blank
 from adpulse.operators.joins import join_lookup
 from adpulse.operators.measures import measure_aggregates
+from adpulse.operators.tags import keyword_tags
 from adpulse.schema import LOCATION_KEYS, MEASURE_INPUT_COLUMNS
 
 # Report label for an app whose name is blank and whose id the dictionary lacks.
@@ -94,12 +96,6 @@ def approx_users_by_app(log: DataFrame, app_dict: DataFrame,
         F.approx_count_distinct("user_id", rsd).cast("long").alias("users"))
 
 
-def request_day() -> Column:
-    """The date in the first ten characters of ``requestdate``, with ``-`` or ``/``; else NULL."""
-    text = F.substring("requestdate", 1, 10)
-    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "yyyy/MM/dd"))
-
-
 def daily_active_users(log: DataFrame, rsd: float = USERS_SKETCH_RSD) -> DataFrame:
     """``[day, users, users_sketched]``: distinct primary users per day, exact and estimated.
 
@@ -110,3 +106,18 @@ def daily_active_users(log: DataFrame, rsd: float = USERS_SKETCH_RSD) -> DataFra
     return seen.groupBy("day").agg(
         F.count(F.lit(1)).alias("users"),
         F.approx_count_distinct("user_id", rsd).cast("long").alias("users_sketched"))
+
+
+def keyword_report(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame,
+                   unknown_label: str = UNKNOWN_APP_LABEL) -> DataFrame:
+    """``[day, appname, keyword, occurrences]``: keywords per day and resolved app name.
+
+    Keywords are the pieces that tags are made of; repeats within an event
+    count each time, and events without a valid date share the day NULL.
+    """
+    events = log.select("appid", "appname", "keywords", request_day().alias("day"))
+    named = resolve_app_name(events, app_dict, unknown_label, keep=("day", "keywords"))
+    found = keyword_tags(named, ["day", "appname"], stopwords)
+    # A keyword's tag is the keyword after one letter.
+    return (found.groupBy("day", "appname", F.substr("tag", F.lit(2)).alias("keyword"))
+            .agg(F.count(F.lit(1)).alias("occurrences")))

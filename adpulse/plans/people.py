@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import graph, identity, profiles
+from adpulse.operators import attribution, graph, identity, profiles
 from adpulse.plans import profiling
 from adpulse.plans.profiling import user_profiles
 from adpulse.plans.reports import app_dictionary
@@ -35,6 +35,12 @@ def component_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.component_members(connected_components(spark, tables_dir))
 
 
+def reach_frequency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people each advertiser reached, by the number of times they saw its ads."""
+    return attribution.reach_frequency(read_ad_log(spark, tables_dir),
+                                       connected_components(spark, tables_dir))
+
+
 def packed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``[component, tags]``: each person's merged profile, packed."""
     return profiles.serialize_profiles(unified_profiles(spark, tables_dir), key="component")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import has_device_id
-from adpulse.operators import geo, identity, profiles, tags
+from adpulse.operators import audience, geo, identity, profiles, reports, tags
 from adpulse.plans.reports import app_dictionary, published_app_dictionary
 from adpulse.sources.dictionaries import scan_stopwords
 from adpulse.schema import USER_ID_COLUMNS
+from adpulse.session import saved
 from adpulse.sources.tables import read_ad_log, read_table
 
 
@@ -43,17 +44,17 @@ def areas_by_cell(spark: SparkSession, tables_dir: str, cache: DataFrame | None
 
 def profile_inputs(spark: SparkSession, tables_dir: str, dictionary: DataFrame,
                    with_areas: bool = True, cache: DataFrame | None = None,
-                   log: DataFrame | None = None) -> ProfileInputs:
+                   keep: tuple[str, ...] = ()) -> ProfileInputs:
     """Identified events with dictionary names and map cells, stop words and cell areas.
 
-    The log is read once: the ID columns, the generator inputs and the
-    coordinates come from one pruned scan.
+    The log is read once: the ID columns, the generator inputs, the
+    coordinates and the log columns to ``keep`` come from one pruned scan.
     """
-    log = read_ad_log(spark, tables_dir) if log is None else log
+    log = read_ad_log(spark, tables_dir)
     needed = tags.generator_inputs(tags.DEFAULT_GENERATORS, keywords=True)
     needed = [c for c in needed if c != tags.DICT_NAME_COL]
     coords = ["long", "lat"] if with_areas else []
-    events = identity.identified_events(log).select("user_id", *needed, *coords)
+    events = identity.identified_events(log).select("user_id", *needed, *coords, *keep)
     if with_areas:
         events = geo.with_cells(events)
     named = tags.with_dictionary_names(events, dictionary)
@@ -105,6 +106,12 @@ def tag_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
                              ["sessionid"], stopword_set(spark, tables_dir))
 
 
+def keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword occurrences per day and app, to choose keywords for targeting."""
+    return reports.keyword_report(read_ad_log(spark, tables_dir), app_dictionary(spark, tables_dir),
+                                  stopword_set(spark, tables_dir))
+
+
 def drop_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.keyword_words(read_ad_log(spark, tables_dir).select("sessionid", "keywords"),
                               ["sessionid"], stopword_set(spark, tables_dir))
@@ -165,6 +172,17 @@ def user_profiles_published_dict(spark: SparkSession, tables_dir: str) -> DataFr
                                        with_areas=False))
 
 
+def lookalike_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who have not clicked but whose tags resemble those of users who have."""
+    return audience.lookalike_audience(saved(user_profiles(spark, tables_dir), "profiles"),
+                                       audience.clicking_users(read_ad_log(spark, tables_dir)))
+
+
+def profile_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's stored daily profiles merged into one, with days seen and the last one."""
+    return profiles.profile_history(read_table(spark, tables_dir, "profile_store"))
+
+
 def serialize_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.serialize_profiles(user_profiles(spark, tables_dir))
 

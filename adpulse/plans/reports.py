@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import measures, reports
+from adpulse.operators import attribution, measures, reports
 from adpulse.sources.dictionaries import scan_app_dict
 from adpulse.sources.tables import read_ad_log, read_table
 
@@ -67,6 +67,11 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_active_users(read_ad_log(spark, tables_dir))
 
 
+def click_attribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions, the clicks they led to and the click rate per advertiser."""
+    return attribution.click_attribution(read_ad_log(spark, tables_dir))
+
+
 def scan_log_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed log, also exposed to SQL as the temporary view ``log``."""
     log = read_ad_log(spark, tables_dir)

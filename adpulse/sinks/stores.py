@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from adpulse.session import checkpoint_dir
+from adpulse.session import checkpoint_dir, saved
 
 PROFILE_STORE_SCHEMA = StructType([
     StructField("user_id", StringType(), True),
@@ -28,12 +28,6 @@ def upsert_by_key(store: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates.select(*store.columns))
 
 
-def merge_daily_profiles(store: DataFrame, packed: DataFrame, day: str) -> DataFrame:
-    """``[user_id, day, tags]``: ``packed`` users' cells of ``day`` replaced, all else kept."""
-    new = packed.select("user_id", F.lit(day).alias("day"), "tags")
-    return upsert_by_key(store.select("user_id", "day", "tags"), new, ["user_id", "day"])
-
-
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
     """The day-partitioned store, ``day`` read as text; a missing store is empty."""
     try:
@@ -45,10 +39,10 @@ def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
     return df.select("user_id", "day", "tags")
 
 
-def write_profile_day(spark: SparkSession, path: str, day_rows: DataFrame) -> None:
+def write_profile_days(spark: SparkSession, path: str, day_rows: DataFrame) -> None:
     """Replace only the ``day`` partitions present in ``day_rows`` (dynamic overwrite).
 
-    Every task writes its own files into the day folder; the rows are not
+    Every task writes its own files into the day folders; the rows are not
     gathered by day, since one day holds every profiled user.
     """
     checkpoint_dir(spark)
@@ -58,19 +52,26 @@ def write_profile_day(spark: SparkSession, path: str, day_rows: DataFrame) -> No
      .partitionBy("day").parquet(path))
 
 
-def upsert_daily_profiles(spark: SparkSession, store_path: str, packed: DataFrame, day: str) -> DataFrame:
-    """Merge one day's packed profiles into the store at ``store_path`` and return the store.
+def upsert_profiles(spark: SparkSession, store_path: str, packed: DataFrame) -> DataFrame:
+    """Merge packed profiles ``[user_id, day, tags]`` into the store at ``store_path``; return the store.
 
-    Only the ``day`` partition is rewritten: its rows for users absent from
-    ``packed`` are kept, those present are replaced.  Other days are not read
-    or written.  A missing store is created.
+    Only the days in ``packed`` are rewritten: their rows of other users are
+    kept, those of the same user are replaced.  Other days are neither read nor
+    written.  A missing store is created.
     """
-    store = read_profile_store(spark, store_path)
-    day_rows = merge_daily_profiles(store.where(F.col("day") == F.lit(day)), packed, day)
-    write_profile_day(spark, store_path, day_rows)
+    packed = saved(packed.select("user_id", "day", "tags"), "packed-profiles")
+    # One entry per calendar day: a list of years of days is still small.
+    days = [r["day"] for r in packed.select("day").distinct().collect()]
+    store = read_profile_store(spark, store_path).where(F.col("day").isin(days))
+    write_profile_days(spark, store_path, upsert_by_key(store, packed, ["user_id", "day"]))
     return read_profile_store(spark, store_path)
 
 
+def upsert_daily_profiles(spark: SparkSession, store_path: str, packed: DataFrame, day: str) -> DataFrame:
+    """Merge one day's packed profiles ``[user_id, tags]`` into the store; return the store."""
+    return upsert_profiles(spark, store_path, packed.select("user_id", F.lit(day).alias("day"), "tags"))
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a store snapshot to a new folder; fails if it exists."""
     df.write.mode("errorifexists").parquet(path)

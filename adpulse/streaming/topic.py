@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from adpulse.operators import reports
+from adpulse.functions.dates import request_hour
+from adpulse.operators import measures, reports
 from adpulse.sources import raw_log
 
 # At most this many records per topic partition enter one micro-batch.
@@ -63,7 +64,7 @@ def read_topic_files(spark: SparkSession, path: str, files_per_batch: int = 1) -
     """
     return (spark.readStream.schema(TOPIC_FILE_SCHEMA)
             .option("maxFilesPerTrigger", str(files_per_batch))
-            .parquet(path))
+            .parquet(path).select(*TOPIC_FILE_SCHEMA.names))
 
 
 def start_ingest(stream: DataFrame, sink_path: str, checkpoint_path: str,
@@ -97,19 +98,50 @@ def count_by_location_stream(stream: DataFrame) -> DataFrame:
     return reports.count_by_location(typed_stream(stream))
 
 
+def spend_stream(stream: DataFrame) -> DataFrame:
+    """``[advertisersid, hour, wins, ad_spend, ad_cost]``: running totals of won bids.
+
+    Messages with the same text are one message, however far apart they
+    arrive, so their digests stay in the state for good.  Only won bids are
+    looked at, which keeps that state small: equal texts are all won or all not.
+    """
+    values = stream.where(F.col("value").isNotNull()).select(
+        F.col("value").alias("line"), F.unhex(F.sha2("value", 256)).alias("_message"))
+    typed = raw_log.cast_log_columns(values, keep=("_message",)).where(measures.win())
+    once = (typed.select("_message", "advertisersid", request_hour().alias("hour"), *measures.WIN_INPUTS)
+            .dropDuplicates(["_message"]))
+    return once.groupBy("advertisersid", "hour").agg(*measures.win_aggregates())
+
+
+# Complete versions of running totals kept side by side, so that a reader has
+# this many batches less one to finish before its version is replaced.
+VERSIONS_KEPT = 8
+
+
 def start_totals(totals: DataFrame, out_path: str, checkpoint_path: str,
                  trigger_interval: str = TRIGGER_INTERVAL, available_now: bool = False) -> StreamingQuery:
-    """Keep the complete current totals in ``out_path`` after every batch.
+    """Keep the complete current totals in ``out_path``; :func:`read_totals` reads them.
 
-    Totals live in the query's state store; each batch rewrites the
-    (location-sized) result folder, so a restart on the same checkpoint
-    continues the totals and the folder always holds one consistent version.
+    Totals live in the query's state store, so a restart on the same
+    checkpoint continues them.  Each batch writes a version of its own in place
+    of the oldest one, and the newest is never touched.  A new checkpoint needs
+    a new ``out_path``.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        (batch.withColumns({"_batch": F.lit(batch_id).cast("long"),
+                            "_slot": F.lit(batch_id % VERSIONS_KEPT)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_slot").parquet(out_path))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=trigger_interval)
     return writer.start()
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the totals that :func:`start_totals` keeps in ``path``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("_batch").alias("n")).first()["n"]
+    return versions.where(F.col("_batch") == F.lit(newest)).drop("_batch", "_slot")

@@ -96,6 +96,21 @@ def test_distinct_user_estimates_are_close(spark):
     assert all(abs(est[k] - n) <= max(3, 0.15 * n) for k, n in exact.items())
 
 
+def test_distinct_user_estimates_per_app_are_close(spark):
+    from conftest import tables
+    from pyspark.sql import functions as F
+    from adpulse.functions.ids import primary_user_id
+    from adpulse.plans import reports as jobs
+    d = tables("sf0.01")
+    log = spark.read.parquet(d + "/ad_log.parquet").select("appid", "appname", primary_user_id().alias("u"))
+    named = reports.resolve_app_name(log.where("u IS NOT NULL"), jobs.app_dictionary(spark, d), keep=("u",))
+    exact = {r.appname: r.n for r in named.groupBy("appname").agg(F.countDistinct("u").alias("n")).collect()}
+    est = {r.appname: r.users for r in jobs.approx_users_by_app(spark, d).collect()}
+    assert set(est) == set(exact)
+    assert sum(abs(est[k] - n) <= max(2, 0.05 * n) for k, n in exact.items()) >= 0.95 * len(exact)
+    assert all(abs(est[k] - n) <= max(3, 0.15 * n) for k, n in exact.items())
+
+
 def test_daily_active_users(spark):
     dates = [("a", "2026-06-01 10:00:00"), ("a", "2026/06/01 11:00:00"), ("b", "2026-06-01"), ("a", "2026-06-02"),
              ("", "2026-06-03"), ("c", "n/a"), ("d", "2026-13-01"), ("e", "")]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from adpulse.streaming import topic
+from pyspark.sql import functions as F
+
+from adpulse.schema import LOG_COLUMNS
+from adpulse.streaming import archive, topic
 
 
 def _publish(spark, folder, rows):
@@ -31,4 +34,39 @@ def test_running_counts_survive_restart(spark, scratch_dir):
     run()
     _publish(spark, folder, [(0, 3, line), (0, 4, None)])
     run()
-    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("P", "C", 2)]
+    assert [tuple(r) for r in topic.read_totals(spark, out).collect()] == [("P", "C", 2)]
+
+
+def test_replay_keeps_the_limit_of_each_batch(spark, scratch_dir):
+    folder, sink, ckpt = (os.path.join(scratch_dir, x) for x in ("topic", "sink", "ckpt"))
+    records = spark.range(1500).select(
+        F.when(F.col("id") < 700, 0).otherwise(1).alias("part_no"), (F.col("id") + 5).alias("rec_offset"),
+        F.lit(None).cast("string").alias("rec_key"), F.col("id").cast("string").alias("value"),
+        F.current_timestamp().alias("rec_ts"))
+    archive.publish(archive.with_positions(records), folder)
+    sizes = []
+
+    def note(batch, _):
+        sizes.extend(r["count"] for r in batch.groupBy("part_no").count().collect())
+
+    (topic.read_topic_files(spark, folder).writeStream.foreachBatch(note)
+     .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+    assert sum(sizes) == 1500 and max(sizes) == topic.RECORDS_PER_PARTITION
+
+
+def test_resent_messages_count_once_across_restarts(spark, scratch_dir):
+    folder, out, ckpt = (os.path.join(scratch_dir, x) for x in ("topic", "out", "ckpt"))
+    won = {"advertisersid": "7", "adorderid": "3", "winprice": "1500", "adpayment": "500", "iseffective": "1",
+           "isbilling": "1", "isbid": "1", "iswin": "1"}
+
+    def line(**values):
+        return ",".join((won | values).get(name, "") for name, _ in LOG_COLUMNS[:-1]) + ",1"
+
+    first = line(requestdate="2026/06/01 23:59:59")
+    for rows in ([(0, 1, first), (1, 1, first), (0, 2, line(requestdate="2026-06-01 24:00:00"))],
+                 [(0, 3, first), (0, 4, line(requestdate="2026-06-01 23:00")), (0, 5, line(iswin="0")), (0, 6, None)]):
+        _publish(spark, folder, rows)
+        topic.start_totals(topic.spend_stream(topic.read_topic_files(spark, folder)), out, ckpt,
+                           available_now=True).awaitTermination()
+    got = {r.hour: (r.advertisersid, r.wins, r.ad_spend, r.ad_cost) for r in topic.read_totals(spark, out).collect()}
+    assert got == {"2026-06-01 23": (7, 2, 3.0, 1.0), None: (7, 1, 1.5, 0.5)}
