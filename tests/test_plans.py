@@ -33,3 +33,8 @@ def test_profiles_run_without_python(spark):
                reports.app_report(spark, tables("sf0.001"))):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_missing_cells_are_found_without_sorting_events(spark):
+    plan = _plan(profiling.area_cache_missing_cells(spark, tables("sf0.001")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
