@@ -2,9 +2,11 @@
 
 The model counts, in every training document, which byte follows each context
 of up to ``ORDER`` bytes.  A byte is predicted from the longest known context;
-a context that never saw it pays an escape, estimated from the number of its
-distinct successors (method C), and the next shorter context no longer
-considers the bytes already ruled out (symbol exclusion).
+a context that never saw it pays an escape, estimated as half a count for each
+of its distinct successors (method D), and the next shorter context no longer
+considers the bytes already ruled out (symbol exclusion).  Since a shorter
+context is asked only where a longer one fails, it counts in how many different
+full contexts a byte followed, not how often.
 
 Both the trie and the texts stay distributed.  Documents are dealt into blocks
 of bounded size; each block reports every distinct context-and-byte it holds,
@@ -175,10 +177,10 @@ class ContextTrie:
             left, left_kinds = total[at] - lost, kinds[at] - lost_kinds
             key, seen = self._find(self.follows[k][0], context << 8 | grams & 255)
             hit = open_ & known & seen
-            price[hit] += np.log10(self.follows[k][1][key[hit]] / (left + left_kinds)[hit])
+            price[hit] += np.log10((self.follows[k][1][key[hit]] - 0.5) / left[hit])
             open_ &= ~hit
             escape = open_ & known & (left_kinds > 0)
-            price[escape] += np.log10(left_kinds[escape] / (left + left_kinds)[escape])
+            price[escape] += np.log10(left_kinds[escape] / (2 * left[escape]))
             lost_kinds = np.where(known, kinds[at], 0)
             if k:
                 lost = np.where(known, self.excluded[k][at], 0)
@@ -201,7 +203,7 @@ def price_grams(grams: DataFrame, order: int = ORDER) -> DataFrame:
     """
     width = 1 << 8 * (TOP + 1)
     top = (grams.where("n > 0").groupBy(F.pmod("gram", F.lit(width)).alias("gram"))
-           .agg(F.sum("n").alias("n")).toPandas().sort_values("gram"))
+           .agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values("gram"))
     shared = grams.sparkSession.sparkContext.broadcast(
         (top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
@@ -215,8 +217,9 @@ def price_grams(grams: DataFrame, order: int = ORDER) -> DataFrame:
             seen = counts > 0
             follows = dict(upper)
             follows[order] = _merge_counts([keys[seen]], [counts[seen]])
+            lower = follows[order][0], np.ones_like(follows[order][1])
             for k in range(order - 1, TOP, -1):
-                follows[k] = _shorten(*follows[k + 1], k)
+                lower = follows[k] = _shorten(*lower, k)
             return pa.RecordBatch.from_pydict(
                 {"gram": keys, "price": ContextTrie(follows).log10_prices(keys)})
 

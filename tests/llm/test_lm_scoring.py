@@ -17,8 +17,11 @@ def plain_scores(train, texts, order=lm_scoring.ORDER):
     for text in train:
         raw = b"\n" * order + lm_scoring.plain(text) + b"\n"
         for i in range(order, len(raw)):
-            for k in range(order + 1):
-                follows[raw[i - k:i]][raw[i]] += 1
+            context = raw[i - order:i]
+            if raw[i] not in follows[context]:
+                for k in range(order):
+                    follows[context[order - k:]][raw[i]] += 1
+            follows[context][raw[i]] += 1
     out = []
     for text in texts:
         raw = b"\n" * order + lm_scoring.plain(text) + b"\n"
@@ -28,10 +31,10 @@ def plain_scores(train, texts, order=lm_scoring.ORDER):
             for k in range(order, -1, -1):
                 seen = {b: n for b, n in follows[raw[i - k:i]].items() if b not in excluded}
                 if raw[i] in seen:
-                    score += math.log10(seen[raw[i]] / (sum(seen.values()) + len(seen)))
+                    score += math.log10((seen[raw[i]] - 0.5) / sum(seen.values()))
                     break
                 if seen:
-                    score += math.log10(len(seen) / (sum(seen.values()) + len(seen)))
+                    score += math.log10(len(seen) / (2 * sum(seen.values())))
                 excluded |= set(seen)
             else:
                 score -= math.log10(256 - len(excluded))
