@@ -175,20 +175,18 @@ def mixed_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """The mix itself: ``docs``' own columns, a document as often as it is taken.
 
     Rows of one shard lie together in random order.  ``doc_id`` must be
-    unique.  The one document per source that is taken in part keeps its first
+    unique; rows without one are left out.  The one document per source that is taken in part keeps its first
     words, joined by one space.
     """
-    plan = plan_mix(docs, seed=seed, **options).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode(F.array(
-            F.struct(F.col("first_taken").alias("taken"), F.col("first_shard").alias("shard"),
-                     F.lit(1).alias("turn")),
-            F.struct(F.col("second_taken").alias("taken"), F.col("second_shard").alias("shard"),
-                     F.lit(2).alias("turn")))).alias("_copy")).where("_copy.taken > 0")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit("(" + WORD + ")"), F.lit(1)),
-                               F.lit(1), F.col("_copy.taken").cast("int")), " ")
-    text = F.when(F.col("_copy.taken") < F.col("_size"), cut).otherwise(F.col("text"))
-    return (docs.join(plan, docs["doc_id"] == F.col("_id"))
-            .withColumn("text", text)
-            .repartition("_copy.shard")
-            .sortWithinPartitions("_copy.shard", F.xxhash64("_id", "_copy.turn", F.lit(seed + 1)))
-            .select(*docs.columns))
+    plan = plan_mix(docs, seed=seed, **options).select("doc_id", "size", F.explode(F.array(
+        F.struct(F.col("first_taken").alias("taken"), F.col("first_shard").alias("shard"), F.lit(1).alias("turn")),
+        F.struct(F.col("second_taken").alias("taken"), F.col("second_shard").alias("shard"),
+                 F.lit(2).alias("turn")))).alias("copy")).where("copy.taken > 0")
+    # The documents' columns travel as one, so that none can clash with the plan's.
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(plan, F.col("doc.doc_id") == F.col("doc_id"))
+    cut = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit("(" + WORD + ")"), F.lit(1)),
+                               F.lit(1), F.col("copy.taken").cast("int")), " ")
+    text = F.when(F.col("copy.taken") < F.col("size"), cut).otherwise(F.col("doc.text"))
+    return (rows.repartition("copy.shard")
+            .sortWithinPartitions("copy.shard", F.xxhash64("doc_id", "copy.turn", F.lit(seed + 1)))
+            .select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns)))

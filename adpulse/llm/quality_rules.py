@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.batches import map_documents, utf8
+from adpulse.llm.batches import map_documents, slices, utf8
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -94,34 +96,36 @@ VERDICT = {"doc_id": "long", "n_words": "long", "word_chars": "long", "n_symbols
            "base_failed": "boolean", "kept": "boolean"}
 
 
-def _judged(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
-    def make():
-        def work(part):
-            found = [judge(t, "cleaned" in columns) for t in utf8(part)]
-            return {name: part[name] if name in part.schema.names else [f[name] for f in found]
-                    for name in columns}
-        return work
-
-    return map_documents(docs, make, columns)
-
-
 def judge_documents(docs: DataFrame) -> DataFrame:
     """The measures, the words left after cleaning and the verdict, one row per input row.
 
     A NULL text counts as empty and is rejected, as every short text is.
     """
-    return _judged(docs.select("doc_id", "text"), VERDICT)
+    def make():
+        def work(part):
+            found = [judge(t) for t in utf8(part)]
+            return {name: part[name] if name == "doc_id" else [f[name] for f in found] for name in VERDICT}
+        return work
+
+    return map_documents(docs.select("doc_id", "text"), make, VERDICT)
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns and without the failing lines.
 
-    ``doc_id`` must be unique and not NULL; ``n_chars``, where present, follows
-    the new text.
+    Every row is judged by its own text, so repeated and NULL ids change
+    nothing and no row moves.  ``n_chars``, where present, follows the new text.
     """
-    clean = (_judged(docs.select("doc_id", "text"), {"doc_id": "long", "kept": "boolean", "cleaned": "string"})
-             .where("kept").select(F.col("doc_id").alias("_id"), F.col("cleaned").alias("_cleaned")))
-    out = docs.join(clean, docs["doc_id"] == F.col("_id")).withColumn("text", F.col("_cleaned"))
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            for part in slices(batch):
+                found = [judge(t, cleaned=True) for t in utf8(part)]
+                text = pa.array([f["cleaned"] for f in found], batch.schema.field(at).type)
+                yield part.set_column(at, batch.schema.field(at), text).filter(
+                    pa.array([f["kept"] for f in found], pa.bool_()))
+
+    out = docs.mapInArrow(clean, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out

@@ -8,7 +8,6 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
 from adpulse.llm.jobs import MERGE_RANKS, vocabulary
@@ -17,9 +16,8 @@ from adpulse.sources.tables import read_table
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; ids are unique on both sides."""
-    ids = kept.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"] == F.col("_id"), "left_semi")
+    """The documents whose id is in ``kept``; rows that repeat an id share its fate, rows without one go."""
+    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
