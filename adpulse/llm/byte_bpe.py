@@ -26,7 +26,7 @@ from adpulse.llm.batches import map_documents
 # How texts are split before encoding: contractions, letters, digits, other
 # signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 CACHED_PIECE_CHARS = 64
 
 
@@ -37,7 +37,10 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class PieceCache(dict):
-    """Token ids per short piece of text, remembered up to a bound."""
+    """Token ids per short piece of text, remembered up to a bound.
+
+    At the bound the later half goes: frequent pieces are met early.
+    """
 
     def __init__(self, encode: Callable[[bytes], list[int]]):
         super().__init__()
@@ -47,7 +50,8 @@ class PieceCache(dict):
         found = self.encode(piece.encode("utf-8"))
         if len(piece) <= CACHED_PIECE_CHARS:
             if len(self) >= CACHED_PIECES:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[piece] = tuple(found)
         return found
 
@@ -68,7 +72,7 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.matches.add_word(token.decode("latin-1"), rank)
         self.matches.make_automaton()
-        self.fits = functools.lru_cache(maxsize=1_000_000)(self._fits)
+        self.fits = functools.lru_cache(maxsize=200_000)(self._fits)
         self.pieces = PieceCache(self.encode_piece)
 
     def merge(self, piece: bytes) -> list[int]:
