@@ -2,7 +2,8 @@
 
 Every source is a stream of its documents in a random but repeatable order,
 and the mix takes the stream up to the source's target, starting over once at
-most.  The stream is cut into blocks.  A splitting tree deals each source's
+most.  Documents stay whole, so a source ends at the document boundary nearest
+to its target.  The stream is cut into blocks.  A splitting tree deals each source's
 exact number of blocks to the output shards: at every node a multivariate
 hypergeometric draw decides how many blocks of each source go left, as if all
 blocks had been shuffled and dealt.  Shards get disjoint blocks and shuffle
@@ -11,6 +12,7 @@ their own documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,9 +133,10 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     second_taken, first_shard, second_shard]``, one row per input row.  Sizes are words; a NULL text
     has none.  Sources take ``weights`` in turn in code-point order, NULL
     being a source of its own, last.  The plan holds one row per source on the
-    driver, as a list of weights does.  One document per source may be taken
-    in part, so that the source meets its target to the word; all others are
-    taken whole, 0 to ``most`` times.  The same rows give the same mix.
+    driver, as a list of weights does.  Every document is taken whole, 0 to
+    ``most`` times; the one that its source's target falls into is taken if
+    that ends nearer to the target and within ``most`` times the source's size.
+    The same rows give the same mix.
     """
     spark = docs.sparkSession
     words = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
@@ -142,18 +145,19 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
     sizes = [r["size"] for r in found]
     goal = targets(sizes, weights, share, most)
-    take = [round(g) for g in goal]
-    blocks = [-(-t // block_words) for t in take]
-    shards = max(1, -(-sum(take) // shard_words))
+    blocks = [math.ceil(g / block_words) for g in goal]
+    shards = max(1, math.ceil(sum(goal) / shard_words))
     sources = spark.createDataFrame(
-        [(i, r["source"], r["size"], g, t) for i, (r, g, t) in enumerate(zip(found, goal, take))],
-        "_source int, _name string, source_size long, target double, _take long")
+        [(i, r["source"], r["size"], g) for i, (r, g) in enumerate(zip(found, goal))],
+        "_source int, _name string, source_size long, target double")
     known = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name")))
              .withColumn("_order", F.xxhash64("doc_id", F.lit(seed))))
     placed = _with_offsets(known, sum(r["n"] for r in found))
 
     def part(start):
-        return F.greatest(F.lit(0), F.least(start + F.col("size"), F.col("_take")) - start).cast("long")
+        end = start + F.col("size")
+        nearer = start + end <= 2 * F.col("target")
+        return F.when(nearer & (end <= most * F.col("source_size")), F.col("size")).otherwise(F.lit(0).cast("long"))
 
     again = F.col("_at") + F.col("source_size")
     out = placed.select("doc_id", "size", "source_size", "target", "_source",
@@ -175,18 +179,14 @@ def mixed_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """The mix itself: ``docs``' own columns, a document as often as it is taken.
 
     Rows of one shard lie together in random order.  ``doc_id`` must be
-    unique; rows without one are left out.  The one document per source that is taken in part keeps its first
-    words, joined by one space.
+    unique; rows without one are left out.
     """
-    plan = plan_mix(docs, seed=seed, **options).select("doc_id", "size", F.explode(F.array(
+    plan = plan_mix(docs, seed=seed, **options).select("doc_id", F.explode(F.array(
         F.struct(F.col("first_taken").alias("taken"), F.col("first_shard").alias("shard"), F.lit(1).alias("turn")),
         F.struct(F.col("second_taken").alias("taken"), F.col("second_shard").alias("shard"),
                  F.lit(2).alias("turn")))).alias("copy")).where("copy.taken > 0")
     # The documents' columns travel as one, so that none can clash with the plan's.
     rows = docs.select(F.struct(*docs.columns).alias("doc")).join(plan, F.col("doc.doc_id") == F.col("doc_id"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit("(" + WORD + ")"), F.lit(1)),
-                               F.lit(1), F.col("copy.taken").cast("int")), " ")
-    text = F.when(F.col("copy.taken") < F.col("size"), cut).otherwise(F.col("doc.text"))
     return (rows.repartition("copy.shard")
             .sortWithinPartitions("copy.shard", F.xxhash64("doc_id", "copy.turn", F.lit(seed + 1)))
-            .select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns)))
+            .select("doc.*"))

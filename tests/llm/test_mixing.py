@@ -41,7 +41,7 @@ def test_plan_meets_targets(spark):
     assert len(rows) == len(texts)
     size, taken = defaultdict(int), defaultdict(int)
     for r in rows:
-        assert r.size == len((texts[r.doc_id] or "").encode().split()) and 0 <= r.taken <= 2 * r.size
+        assert r.size == len((texts[r.doc_id] or "").encode().split()) and r.taken in (0, r.size, 2 * r.size)
         assert (r.first_taken > 0) == (r.first_shard is not None)
         size[sources[r.doc_id]] += r.size
         taken[sources[r.doc_id]] += r.taken
@@ -50,17 +50,30 @@ def test_plan_meets_targets(spark):
     for r in rows:
         assert r.source_size == size[sources[r.doc_id]]
         assert abs(r.target - want[sources[r.doc_id]]) < 1e-6
-    assert all(abs(taken[s] - want[s]) <= 1 for s in order)
+    for s in order:
+        # One document more or less would not end nearer to the target.
+        once = [r.size for r in rows if sources[r.doc_id] == s and r.size]
+        assert taken[s] <= 2 * size[s] and 2 * abs(taken[s] - want[s]) <= max(once)
     assert sorted(rows) == sorted(mixing.plan_mix(docs.repartition(5), **options).collect())
 
     mixed = mixing.mixed_documents(docs, **options)
     assert mixed.columns == docs.columns
     words = Counter()
     for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
         words[r.doc_id] += len(r.text.encode().split())
     assert words == Counter({r.doc_id: r.taken for r in rows if r.taken})
 
 
+def test_sources_of_one_document_keep_all_of_it(spark):
+    texts = [" ".join("{}{}".format(s, i) for i in range(100)) for s in "abc"]
+    docs = documents(spark, texts, ["a", "b", "c"])
+    assert [r.taken for r in mixing.plan_mix(docs).orderBy("doc_id").collect()] == [200, 200, 100]
+    assert sorted(r.text for r in mixing.mixed_documents(docs).collect()) == sorted(texts + texts[:2])
+    # Twice the text would be as near to the target, but above the bound.
+    assert {r.taken for r in mixing.plan_mix(docs, weights=(1,), most=1.5).collect()} == {100}
+
+
 def test_empty_table_and_texts(spark):
     assert mixing.plan_mix(documents(spark, [])).collect() == []
     assert [r.taken for r in mixing.plan_mix(documents(spark, [None, ""])).collect()] == [0, 0]

@@ -57,9 +57,7 @@ def test_stages_keep_clean_documents_and_one_of_each_copy(spark, odd):
 def test_mixed_rows_are_the_documents_themselves(spark, odd):
     before = {r.doc_id: r for r in through(spark, odd, "near_dedup").collect()}
     after = through(spark, odd, "mixing").collect()
-    changed = {r.doc_id for r in after if r != before[r.doc_id]}
-    # A source meets its target with one document that is taken in part.
-    assert after and len(changed) <= 4
+    assert after and all(r == before[r.doc_id] for r in after)
     assert max(sum(r.doc_id == i for r in after) for i in before) <= 2
 
 
