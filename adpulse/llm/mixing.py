@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.session import saved
+from adpulse.session import numbered, saved
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -111,7 +111,7 @@ def _with_offsets(rows: DataFrame, count: int) -> DataFrame:
                 .rowsBetween(Window.unboundedPreceding, -1))
 
     inside = dealt.withColumn("_in_bucket", F.coalesce(F.sum("size").over(
-        before("_source", "_group", "_bucket", order=["_order", "doc_id"])), F.lit(0)))
+        before("_source", "_group", "_bucket", order=["_order", "doc_id", "_text", "_row"])), F.lit(0)))
     bucket = dealt.groupBy("_source", "_group", "_bucket").agg(F.sum("size").alias("_words"))
     group = bucket.groupBy("_source", "_group").agg(F.sum("_words").alias("_words"))
     group = group.select("_source", "_group", F.coalesce(F.sum("_words").over(
@@ -126,7 +126,7 @@ def _with_offsets(rows: DataFrame, count: int) -> DataFrame:
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE,
              most: float = MOST_REPEATS, block_words: int = BLOCK_WORDS,
-             shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
+             shard_words: int = SHARD_WORDS, seed: int = SEED, row: str | None = None) -> DataFrame:
     """What the mix takes from every document and where it puts it.
 
     Returns ``[doc_id, size, source_size, target, taken, first_taken,
@@ -136,11 +136,14 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     driver, as a list of weights does.  Every document is taken whole, 0 to
     ``most`` times; the one that its source's target falls into is taken if
     that ends nearer to the target and within ``most`` times the source's size.
-    The same rows give the same mix.
+    The same rows give the same mix.  ``row`` names a column of ``docs`` that
+    is unique, which the plan then has as well.
     """
     spark = docs.sparkSession
     words = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
-    rows = saved(docs.select("doc_id", "source", words.alias("size")), "sizes")
+    key = F.monotonically_increasing_id() if row is None else F.col(row)
+    rows = saved(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("_text"),
+                             key.alias("_row")), "sizes")
     found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
     sizes = [r["size"] for r in found]
@@ -151,7 +154,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
         [(i, r["source"], r["size"], g) for i, (r, g) in enumerate(zip(found, goal))],
         "_source int, _name string, source_size long, target double")
     known = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name")))
-             .withColumn("_order", F.xxhash64("doc_id", F.lit(seed))))
+             .withColumn("_order", F.xxhash64(F.coalesce("doc_id", "_text"), F.lit(seed))))
     placed = _with_offsets(known, sum(r["n"] for r in found))
 
     def part(start):
@@ -160,7 +163,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
         return F.when(nearer & (end <= most * F.col("source_size")), F.col("size")).otherwise(F.lit(0).cast("long"))
 
     again = F.col("_at") + F.col("source_size")
-    out = placed.select("doc_id", "size", "source_size", "target", "_source",
+    out = placed.select("_row", "doc_id", "size", "source_size", "target", "_source",
                         part(F.col("_at")).alias("first_taken"), part(again).alias("second_taken"),
                         F.floor(F.col("_at") / block_words).alias("_b1"),
                         F.floor(again / block_words).alias("_b2"))
@@ -170,7 +173,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
         side = owners.select("_source", F.col("_shard").alias("_s"), F.col("_b").alias(block))
         out = (out.join(side, ["_source", block], "left")
                .withColumn(name, F.when(F.col(taken) > 0, F.col("_s"))).drop("_s"))
-    return out.select("doc_id", "size", "source_size", "target",
+    return out.select(*([] if row is None else [F.col("_row").alias(row)]),
+                      "doc_id", "size", "source_size", "target",
                       (F.col("first_taken") + F.col("second_taken")).alias("taken"),
                       "first_taken", "second_taken", "first_shard", "second_shard")
 
@@ -178,15 +182,16 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
 def mixed_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """The mix itself: ``docs``' own columns, a document as often as it is taken.
 
-    Rows of one shard lie together in random order.  ``doc_id`` must be
-    unique; rows without one are left out.
+    Rows of one shard lie together in random order.  Each row is taken by
+    itself, also where ids are repeated or missing.
     """
-    plan = plan_mix(docs, seed=seed, **options).select("doc_id", F.explode(F.array(
+    rows = numbered(docs)
+    texts = rows.select("row", *(F.col("doc")[c].alias(c) for c in ("doc_id", "source", "text")))
+    plan = plan_mix(texts, seed=seed, row="row", **options).select("row", F.explode(F.array(
         F.struct(F.col("first_taken").alias("taken"), F.col("first_shard").alias("shard"), F.lit(1).alias("turn")),
         F.struct(F.col("second_taken").alias("taken"), F.col("second_shard").alias("shard"),
                  F.lit(2).alias("turn")))).alias("copy")).where("copy.taken > 0")
-    # The documents' columns travel as one, so that none can clash with the plan's.
-    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(plan, F.col("doc.doc_id") == F.col("doc_id"))
-    return (rows.repartition("copy.shard")
-            .sortWithinPartitions("copy.shard", F.xxhash64("doc_id", "copy.turn", F.lit(seed + 1)))
+    name = F.coalesce("doc.doc_id", F.xxhash64("doc.text"))
+    return (rows.join(plan, "row").repartition("copy.shard")
+            .sortWithinPartitions("copy.shard", F.xxhash64(name, "copy.turn", F.lit(seed + 1)))
             .select("doc.*"))

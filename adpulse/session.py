@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -82,3 +83,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``[row, doc]``: every row of ``df`` as one struct, with a number that no other row has.
+
+    The numbers are written together with the rows, so every later step sees
+    the same ones.
+    """
+    return saved(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("doc")),
+                 "numbered")

@@ -8,16 +8,25 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
 from adpulse.llm.jobs import MERGE_RANKS, vocabulary
-from adpulse.session import saved
+from adpulse.session import numbered, saved
 from adpulse.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; rows that repeat an id share its fate, rows without one go."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """One document of every group in ``[row, group]``: the smallest id, NULL last, then the smallest row number."""
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = groups.join(ids, "row").groupBy("group").agg(F.min(order).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts under their row numbers, which unlike ids are never repeated or missing."""
+    return rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,12 +36,16 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    rows = numbered(docs)
+    found = exact_dedup.exact_duplicates(_texts(rows))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    rows = numbered(docs)
+    found = simhash.near_duplicates(_texts(rows))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import corpus_pipeline
 import pytest
-from adpulse.llm import quality_rules
+from adpulse.llm import mixing, quality_rules
 from pyspark.sql import functions as F
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars int, "
@@ -66,6 +66,19 @@ def test_line_cleaning_judges_repeated_and_missing_ids_by_their_text(spark):
     assert sorted(r.text for r in quality_rules.cleaned_documents(docs).collect()) == sorted([prose(1), prose(2)])
 
 
+def test_rows_with_repeated_or_missing_ids_count_one_by_one(spark):
+    again, other, unnamed = prose(1), prose(2), [prose(3), prose(4), prose(4)]
+    docs = table(spark, [again] * 3 + [other] + unnamed).withColumn("source", F.lit("s")).withColumn(
+        "doc_id", F.when(F.col("text").isin(again, other), 7).cast("long"))
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        left = stage(spark, docs, "").collect()
+        assert sorted(r.text for r in left) == sorted([again, other, *unnamed[:2]])
+    # Three equal rows, taken once or twice each.
+    mixed = [r.text for r in mixing.mixed_documents(docs).collect()]
+    assert 3 <= mixed.count(again) <= 6 and len(mixed) == 11
+    assert all(1 <= mixed.count(t) <= 2 for t in (other, unnamed[0]))
+
+
 def test_whole_run_over_a_folder(spark, odd, tmp_path):
     odd.write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
