@@ -25,6 +25,10 @@ MIN_KEPT_SHARE = 0.6
 # A line with no more words than this may be a heading, without a full stop.
 HEADING_WORDS = 12
 
+# A longer line may mention a licence or a policy, unless such phrases hold this share of its words.
+NOTICE_WORDS = 20
+NOTICE_SHARE = 0.2
+
 _SYMBOLS = b"#*$%&|<>"
 _SEPARATORS = {b"|", "»".encode(), "›".encode(), "·".encode(), b">", b"/"}
 _SENTENCE_END = re.compile(r"[.!?…:;。！？](?:[\"'”’»)\]])*(?:\s|$)".encode())
@@ -33,12 +37,20 @@ _BOILERPLATE = re.compile(
     rb"|cookie policy|uses cookies|enable javascript|lorem ipsum|general public license")
 
 
+def _is_notice(line: bytes, n_words: int) -> bool:
+    """Whether stock phrases make the line boilerplate, rather than prose that mentions one."""
+    if not _BOILERPLATE.search(line):
+        return False
+    return n_words <= NOTICE_WORDS or NOTICE_SHARE * n_words <= sum(
+        len(m.group().split()) for m in _BOILERPLATE.finditer(line))
+
+
 def line_fault(line: bytes) -> str | None:
     """Why a line is not prose, or None when it may stay."""
     words = line.split()
     if not words:
         return None
-    if _BOILERPLATE.search(line):
+    if _is_notice(line, len(words)):
         return "boilerplate"
     if sum(w in _SEPARATORS for w in words) * 5 >= len(words) and len(words) > 3:
         return "navigation"

@@ -57,6 +57,16 @@ def test_rules_tell_prose_from_junk(spark):
     assert kept[120] == good[0]
 
 
+def test_long_lines_may_mention_a_licence():
+    rnd = random.Random(3)
+    article = prose(rnd).replace("\n", " ") + " The game was released under a new name, with a privacy policy. " + prose(rnd, 40).replace("\n", " ")
+    found = quality_rules.judge(article.encode(), cleaned=True)
+    assert found["kept"] and found["cleaned"] == article
+    notice = "All rights reserved. Terms of use. Privacy policy. Cookie policy. " * 3
+    for line in ("This page is released under a free licence.", notice):
+        assert quality_rules.line_fault(line.encode()) == "boilerplate"
+
+
 def test_classifier_on_held_out_documents(spark):
     rnd = random.Random(2)
     truth = [i % 3 > 0 for i in range(600)]
