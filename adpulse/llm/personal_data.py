@@ -2,8 +2,8 @@
 
 Plain e-mail addresses, IP addresses, card numbers and phone numbers in
 international form always count.  Further spans need a score: a valid checksum
-(Luhn for cards, mod 97 for bank accounts) and telling words just before the
-span raise it.
+(Luhn for cards, mod 97 for bank accounts) and telling words just before or
+after the span raise it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}")
 
-# Words that raise the score of a span that follows them.
+# Words that raise the score of a span near them.
 CONTEXT = {
     "card": re.compile(r"card|visa|credit|debit|karte|carte|tarjeta", re.I),
     "phone": re.compile(r"phone|\btel|call|mobile|fax|telefon|teléfono", re.I),
@@ -130,7 +130,8 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     for _, a, b in plain:
         taken[a:b] = b"\1" * (b - a)
     for kind, a, b, score in proposed_spans(text):
-        if CONTEXT[kind].search(text, max(0, a - CONTEXT_CHARS), a):
+        words = CONTEXT[kind]
+        if words.search(text, max(0, a - CONTEXT_CHARS), a) or words.search(text, b, b + CONTEXT_CHARS):
             score += 0.3
         if score < ACCEPTED:
             continue
