@@ -45,17 +45,18 @@ def utf8(batch: pa.RecordBatch | pa.Table, text: str = "text") -> list[bytes]:
 
 
 def map_documents(docs: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]],
-                  columns: dict[str, str], text: str = "text") -> DataFrame:
+                  columns: dict[str, str], text: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply a function to slices of ``docs`` inside each task.
 
     ``make`` runs once per task and returns the function; that function gets a
-    slice and returns the output columns by name.
+    slice of about ``limit`` bytes of text and returns the output columns by
+    name.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = arrow_schema(columns)
         work = make()
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 yield pa.RecordBatch.from_pydict(work(part), schema=schema)
 
     return docs.mapInArrow(run, ddl(columns))

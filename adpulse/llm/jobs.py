@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (byte_bpe, exact_dedup, lm_scoring, mixing, personal_data, quality_classifier,
-                         quality_rules, repeated_passages, simhash, token_counts)
+                         quality_rules, repeated_passages, simhash, token_counts, word_bpe)
 from adpulse.sources.tables import read_table
 
 MERGE_RANKS = "byte_bpe_50k.tiktoken"
@@ -75,3 +75,8 @@ def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages that occur more than once in the collection."""
     return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def encode_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with word-end BPE and decode it again."""
+    return word_bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), vocabulary(WORD_VOCABULARY))
