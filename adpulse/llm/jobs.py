@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (byte_bpe, exact_dedup, lm_scoring, mixing, personal_data, quality_classifier,
+from adpulse.llm import (byte_bpe, collocations, exact_dedup, lm_scoring, mixing, personal_data, quality_classifier,
                          quality_rules, repeated_passages, simhash, token_counts, word_bpe)
 from adpulse.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with word-end BPE and decode it again."""
     return word_bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), vocabulary(WORD_VOCABULARY))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the phrases of each language whose words belong together."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
