@@ -35,7 +35,7 @@ UNKNOWN_LANGUAGE = "und"
 
 FILTER_BITS = 1 << 27
 # Text whose phrases are counted together before they leave the task.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 # Ranked first among a part of the phrases, so that no task sorts all of a language.
 RANKED_PARTS = 256
 
@@ -80,62 +80,70 @@ def _set(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(ids: np.ndarray, words: pa.Array, at: np.ndarray, length: int) -> pa.Array:
-    parts = [words.take(pa.array(ids[at + i])) for i in range(length)]
-    return pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type))
+def _different(ids: np.ndarray, words: pa.Array, at: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+    """The different phrases that start at some places, and how often each does."""
+    key, shorter = ids[at].astype(np.int64), []
+    for i in range(1, length):
+        if i > 1:
+            # Number the beginnings anew, so that they fit one number with the next word.
+            known, key = np.unique(key, return_inverse=True)
+            shorter.append(known)
+        key = key * len(words) + ids[at + i]
+    key, n = np.unique(key, return_counts=True)
+    parts = []
+    while True:
+        parts.append(words.take(pa.array(key % len(words))))
+        key = key // len(words)
+        if not shorter:
+            break
+        key = shorter.pop()[key]
+    parts.append(words.take(pa.array(key)))
+    return pc.binary_join_element_wise(*parts[::-1], pa.scalar(" ", words.type)), n
 
 
-def _counted(lang: str, texts: list[bytes], longest: int,
-             filters: tuple[np.ndarray, ...]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _counted(lang: str, texts: list[bytes], longest: int, bitmap: np.ndarray,
+             before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases of some texts and their numbers; the empty phrase stands for all words.
 
-    ``filters`` are the bitmaps of this pass and the ones before; without any,
-    every phrase counts.  What an earlier bitmap let through is left out.
+    ``bitmap`` has the proposals, and ``before`` those of the pass before this
+    one, whose phrases are left out.
     """
     ids, words = tokens(texts)
     windows = Windows(lang, ids, words)
-    whole = windows.whole
-    if len(filters) < 2:
-        n = np.bincount(ids[whole], minlength=len(words))
+    if before is None:
+        n = np.bincount(ids[windows.whole], minlength=len(words))
         seen = np.flatnonzero(n)
         yield words.take(pa.array(seen)), n[seen]
         yield pa.array([""], words.type), np.array([n.sum()])
-    # phrase: a number for each phrase; open: its places that each bitmap lets on.
-    phrase = ids.astype(np.int64)
-    open_ = [whole] * max(1, len(filters))
+    open_, closed = windows.whole, windows.whole & (before is not None)
     for length in range(2, longest + 1):
         if len(ids) < length:
             return
-        if filters:
-            bits = windows.bits()
-            open_ = [o & _set(f, bits) for o, f in zip(open_, filters)]
+        bits = windows.bits()
         windows.longer()
-        open_ = [o[:-1] & o[1:] & windows.whole for o in open_]
-        at = np.flatnonzero(open_[0])
-        _, first, inverse, n = np.unique(phrase[at] * len(words) + ids[at + length - 1], return_index=True,
-                                         return_inverse=True, return_counts=True)
-        phrase = np.zeros(len(open_[0]), np.int64)
-        phrase[at] = inverse
-        first = at[first]
-        if len(filters) > 1:
-            new = ~open_[1][first]
-            first, n = first[new], n[new]
-        yield _phrases(ids, words, first, length), n
-
-
-def phrase_counts(docs: DataFrame, longest: int, filters: tuple[np.ndarray, ...] = ()) -> DataFrame:
+        open_ = open_ & _set(bitmap, bits)
+        open_ = open_[:-1] & open_[1:] & windows.whole
+        if before is None:
+            at = np.flatnonzero(open_)
+        else:
+            closed = closed & _set(before, bits)
+            closed = closed[:-1] & closed[1:] & windows.whole
+            at = np.flatnonzero(open_ & ~closed)
+        if len(at):
+            yield _different(ids, words, at, length)
+
+
+def phrase_counts(docs: DataFrame, longest: int, bitmap: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
     """``[lang, phrase, n]`` over all texts, see :func:`_counted`."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(f.tobytes() for f in filters))
+    shared = docs.sparkSession.sparkContext.broadcast((bitmap, before))
 
     def make():
-        bitmaps = tuple(np.frombuffer(f, np.uint8) for f in shared.value)
-
         def work(part):
             texts, langs = utf8(part), part["lang"].to_pylist()
-            out = []
+            out = [(pa.array([], pa.string()), pa.array([], pa.string()), pa.array([], pa.int64()))]
             for lang in sorted(set(langs)):
                 chosen = [t for t, own in zip(texts, langs) if own == lang]
-                for phrases, n in _counted(lang, chosen, longest, bitmaps):
+                for phrases, n in _counted(lang, chosen, longest, *shared.value):
                     out.append((pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))),
                                 phrases.cast(pa.string()), pa.array(n, pa.int64())))
             return dict(zip(("lang", "phrase", "n"), map(pa.concat_arrays, zip(*out))))
@@ -174,6 +182,24 @@ def _bitmap(bits: DataFrame) -> np.ndarray:
     return out
 
 
+def _closed_counts(docs: DataFrame, support: int, longest: int,
+                   bitmap: np.ndarray) -> tuple[list[DataFrame], np.ndarray]:
+    """Frequent phrases, one table per pass, and the proposals at the end.
+
+    Passes go on until every frequent phrase that a longer one can hold was
+    proposed, so that the longer one was counted.
+    """
+    found, before = [], None
+    while True:
+        counts = phrase_counts(docs, longest, bitmap, before).where((F.col("n") >= support) | (F.col("phrase") == ""))
+        found.append(saved(counts, "phrases"))
+        border = _bitmap(_bit_positions(
+            found[-1].where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))))
+        if not (border & ~bitmap).any():
+            return found, bitmap
+        bitmap, before = bitmap | border, bitmap
+
+
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST,
                      sampled: int = SAMPLED) -> DataFrame:
     """``[lang, phrase, n]``: every phrase of up to ``longest`` words that occurs ``support`` times.
@@ -183,20 +209,11 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text", "doc_id")
     sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(sampled)) == 0)
-    # A phrase at the limit is a bit less frequent than expected in half of all samples.
+    # Half of all phrases at the limit are rarer in the sample than expected, so ask for a bit less.
     expected = support / sampled
-    proposed = phrase_counts(sample, longest - 1).where(
-        (F.col("phrase") != "") & (F.col("n") >= max(2, int(expected - expected ** 0.5))))
-    filters = (_bitmap(_bit_positions(proposed)),)
-    found = []
-    while True:
-        counts = phrase_counts(docs, longest, filters).where((F.col("n") >= support) | (F.col("phrase") == ""))
-        found.append(saved(counts, "phrases"))
-        inner = found[-1].where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
-        border = _bitmap(_bit_positions(inner))
-        if not (border & ~filters[0]).any():
-            break
-        filters = (filters[0] | border, filters[0])
+    _, proposed = _closed_counts(sample, max(2, int(expected - expected ** 0.5)), longest,
+                                 np.zeros(FILTER_BITS // 8, np.uint8))
+    found, _ = _closed_counts(docs, support, longest, proposed)
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
