@@ -12,7 +12,7 @@ and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -159,3 +159,46 @@ def component_members(components: DataFrame) -> DataFrame:
     return (components.groupBy("component")
             .agg(F.array_sort(F.collect_set("id")).alias("members"))
             .select("component", "members", F.size("members").cast("long").alias("size")))
+
+
+def _h_index(links: DataFrame, bounds: DataFrame, total: int) -> DataFrame:
+    """``[node, core]``: the largest k for which a node has k neighbours with a bound of k or more.
+
+    Neighbours are counted per bound first, so a hub brings as many rows to its
+    ordered pass as its neighbours have different bounds.
+    """
+    near = join_unique(links, bounds.select(F.col("node").alias("nbr"), F.col("core").alias("theirs")),
+                       ["nbr"], ["node"], "inner", total=total)
+    counted = near.groupBy("node", "theirs").agg(F.count(F.lit(1)).alias("n"))
+    so_many = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("theirs")))
+    return (counted.select("node", F.least("theirs", so_many).alias("core"))
+            .groupBy("node").agg(F.max("core").alias("core")))
+
+
+def core_numbers(edges: DataFrame, least: int = 1) -> DataFrame:
+    """``[id, core]``: how densely each vertex is linked, for those with a core of ``least`` or more.
+
+    A vertex's core is the largest k for which some set of vertices contains it
+    and links each of its members to k others in the set.  Every vertex starts
+    with its number of links as a bound, and each round lowers the bounds to
+    what the neighbours' bounds allow, until none changes (Lü et al., "The
+    H-index of a network node and its relation to degree and coreness", 2016).
+    Vertices below ``least`` leave with their links.  Direction, repeated links
+    and links to itself don't count.
+    """
+    edges = saved(_undirected(edges).select(F.col("hi").alias("src"), F.col("lo").alias("dst")), "links")
+    ids = dense_ids(edges.select(F.col("src").alias("id")).union(edges.select("dst")))
+    dense = _to_dense(edges, ids)
+    links = saved(dense.select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
+                  .union(dense.select("dst", "src")), "both-ways")
+    total, before = links.count(), None
+    bounds = links.groupBy("node").agg(F.count(F.lit(1)).alias("core"))
+    while True:
+        seen = Observation()
+        bounds = saved(bounds.where(F.col("core") >= least)
+                       .observe(seen, F.count(F.lit(1)).alias("n"), F.sum("core").alias("sum")), "cores")
+        now = (seen.get["n"], seen.get["sum"])
+        if now == before or not now[0]:
+            return ids.join(bounds.withColumnRenamed("node", "vid"), "vid").select("id", "core")
+        before = now
+        bounds = _h_index(links, bounds, total)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import attribution, graph, identity, profiles
+from adpulse.operators import attribution, farms, graph, identity, profiles
 from adpulse.plans import profiling
 from adpulse.plans.profiling import user_profiles
 from adpulse.plans.reports import app_dictionary
@@ -60,3 +60,8 @@ def unified_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = profiles.restrict_to(inp.events, members.select(F.col("id").alias("user_id")), "user_id")
     merged = profiles.unified_profiles(profiles.user_profiles(events, inp.stopwords, inp.areas), members)
     return profiles.serialize_profiles(merged, key="component").orderBy("component")
+
+
+def device_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of devices that keep appearing on the same networks."""
+    return farms.device_farms(read_ad_log(spark, tables_dir))

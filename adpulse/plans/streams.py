@@ -13,10 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from adpulse.session import new_work_dir
-from adpulse.sources.tables import read_table
-from adpulse.streaming import archive, topic
+from adpulse.sources.tables import read_output, read_table
+from adpulse.streaming import archive, clicks, topic
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,24 +28,24 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = topic.start_ingest(topic.read_topic_files(spark, folder), sink, ckpt)
     q.processAllAvailable()
     q.stop()
-    return spark.read.parquet(sink)
+    return read_output(spark, sink, topic.TOPIC_FILE_SCHEMA)
 
 
-def _replay_in_two_runs(spark: SparkSession, tables_dir: str,
-                        start: Callable[[DataFrame], StreamingQuery]) -> None:
+def _replay_in_two_runs(spark: SparkSession, tables_dir: str, start: Callable[[DataFrame], StreamingQuery],
+                        schema: StructType = topic.TOPIC_FILE_SCHEMA) -> None:
     folder = new_work_dir(spark, "topic")
     records = archive.with_positions(read_table(spark, tables_dir, "stream_records"))
     early = F.col("_pos") * 2 < F.col("_n")
     for half in (records.where(early), records.where(~early)):
         archive.publish(half, folder)
-        start(topic.read_topic_files(spark, folder)).awaitTermination()
+        start(topic.read_topic_files(spark, folder, schema=schema)).awaitTermination()
 
 
 def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resumable ingest: every record once, across a stop and a restart."""
     sink, ckpt = new_work_dir(spark, "resume-sink"), new_work_dir(spark, "resume-ckpt")
     _replay_in_two_runs(spark, tables_dir, lambda s: topic.start_ingest(s, sink, ckpt, available_now=True))
-    return spark.read.parquet(sink)
+    return read_output(spark, sink, topic.TOPIC_FILE_SCHEMA)
 
 
 def _totals(spark: SparkSession, tables_dir: str, name: str,
@@ -52,7 +53,7 @@ def _totals(spark: SparkSession, tables_dir: str, name: str,
     out, ckpt = new_work_dir(spark, name), new_work_dir(spark, name + "-ckpt")
     _replay_in_two_runs(spark, tables_dir,
                         lambda s: topic.start_totals(totals(s), out, ckpt, available_now=True))
-    return topic.read_totals(spark, out)
+    return topic.read_totals(spark, out, totals(spark.createDataFrame([], topic.TOPIC_FILE_SCHEMA)).schema)
 
 
 def stream_location_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +69,12 @@ def stream_count_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_spend_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running wins and spend per advertiser and hour, re-sent messages counted once."""
     return _totals(spark, tables_dir, "spend-totals", topic.spend_stream)
+
+
+def stream_click_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click with the impression that led to it, matched while both arrive."""
+    out, ckpt = new_work_dir(spark, "click-matches"), new_work_dir(spark, "click-matches-ckpt")
+    _replay_in_two_runs(spark, tables_dir,
+                        lambda s: clicks.start_matches(clicks.matched_clicks(s), out, ckpt, available_now=True),
+                        topic.TIMED_TOPIC_FILE_SCHEMA)
+    return clicks.read_matches(spark, out)

@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from adpulse.functions.dates import request_hour
 from adpulse.operators import measures, reports
 from adpulse.sources import raw_log
+from adpulse.sources.tables import read_output
 
 # At most this many records per topic partition enter one micro-batch.
 RECORDS_PER_PARTITION = 300
@@ -34,11 +35,14 @@ TOPIC_FILE_SCHEMA = StructType([
     StructField("value", StringType(), True),
 ])
 
+# The same with the time at which the broker took a record.
+TIMED_TOPIC_FILE_SCHEMA = StructType([*TOPIC_FILE_SCHEMA.fields, StructField("rec_ts", TimestampType(), True)])
+
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, partitions: int,
                      records_per_partition: int = RECORDS_PER_PARTITION,
                      options: dict[str, str] | None = None) -> DataFrame:
-    """``[part_no, rec_offset, value]`` of a Kafka topic from its earliest offsets.
+    """``[part_no, rec_offset, value, rec_ts]`` of a Kafka topic from its earliest offsets.
 
     ``maxOffsetsPerTrigger`` caps a batch at ``records_per_partition`` times
     the partition count, which Kafka splits across partitions by their lag.
@@ -52,19 +56,21 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, partitions:
         reader = reader.option(k, v)
     return reader.load().select(F.col("partition").alias("part_no"),
                                 F.col("offset").alias("rec_offset"),
-                                F.col("value").cast("string").alias("value"))
+                                F.col("value").cast("string").alias("value"),
+                                F.col("timestamp").alias("rec_ts"))
 
 
-def read_topic_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_topic_files(spark: SparkSession, path: str, files_per_batch: int = 1,
+                     schema: StructType = TOPIC_FILE_SCHEMA) -> DataFrame:
     """``[part_no, rec_offset, value]`` of archived topic files, oldest first.
 
     Each file holds at most ``RECORDS_PER_PARTITION`` records of any one
     partition, so ``files_per_batch = 1`` keeps the same per-partition cap
-    as the Kafka reader.  Only the three topic columns are read.
+    as the Kafka reader.  Only the columns of ``schema`` are read.
     """
-    return (spark.readStream.schema(TOPIC_FILE_SCHEMA)
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", str(files_per_batch))
-            .parquet(path).select(*TOPIC_FILE_SCHEMA.names))
+            .parquet(path).select(*schema.names))
 
 
 def start_ingest(stream: DataFrame, sink_path: str, checkpoint_path: str,
@@ -140,8 +146,15 @@ def start_totals(totals: DataFrame, out_path: str, checkpoint_path: str,
     return writer.start()
 
 
-def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of the totals that :func:`start_totals` keeps in ``path``."""
-    versions = spark.read.parquet(path)
+def read_totals(spark: SparkSession, path: str, columns: StructType | None = None) -> DataFrame:
+    """The newest complete version of the totals that :func:`start_totals` keeps in ``path``.
+
+    With the totals' ``columns``, a job that has not published anything yet has no rows.
+    """
+    if columns is None:
+        versions = spark.read.parquet(path)
+    else:
+        version = [StructField("_batch", LongType()), StructField("_slot", IntegerType())]
+        versions = read_output(spark, path, StructType([*columns.fields, *version]))
     newest = versions.agg(F.max("_batch").alias("n")).first()["n"]
     return versions.where(F.col("_batch") == F.lit(newest)).drop("_batch", "_slot")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from adpulse.plans import streams
 from adpulse.schema import LOG_COLUMNS
-from adpulse.streaming import archive, topic
+from adpulse.streaming import archive, clicks, topic
 
 
 def _publish(spark, folder, rows):
@@ -70,3 +73,40 @@ def test_resent_messages_count_once_across_restarts(spark, scratch_dir):
                            available_now=True).awaitTermination()
     got = {r.hour: (r.advertisersid, r.wins, r.ad_spend, r.ad_cost) for r in topic.read_totals(spark, out).collect()}
     assert got == {"2026-06-01 23": (7, 2, 3.0, 1.0), None: (7, 1, 1.5, 0.5)}
+
+
+STREAM_JOBS = [streams.stream_ingest, streams.stream_resume, streams.stream_location_report,
+               streams.stream_count_by_location, streams.stream_spend_monitor, streams.stream_click_join]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("values", [[], [None, "short,line"]], ids=["no-records", "no-usable-record"])
+def test_topic_without_usable_records(spark, scratch_dir, job, values):
+    (spark.createDataFrame([(0, i, None, v, datetime(2026, 6, 1)) for i, v in enumerate(values)],
+                           "part_no int, rec_offset long, rec_key string, value string, rec_ts timestamp")
+     .write.parquet(os.path.join(scratch_dir, "stream_records.parquet")))
+    out = job(spark, scratch_dir)
+    assert out.columns and out.count() == (len(values) if "rec_offset" in out.columns else 0)
+
+
+def test_clicks_find_impressions_that_arrive_later(spark, scratch_dir):
+    folder, out, ckpt = (os.path.join(scratch_dir, x) for x in ("topic", "out", "ckpt"))
+
+    def event(session, mode, advertiser, second):
+        own = {"sessionid": session, "requestmode": str(mode), "iseffective": "1", "advertisersid": str(advertiser),
+               "requestdate": "2026-06-01 10:00:{:02}".format(second)}
+        return ",".join(own.get(name, "") for name, _ in LOG_COLUMNS[:-1]) + ",1"
+
+    click = event("a", 3, 0, 30)
+    # Each run: hours of arrival, then the message.
+    runs = [[(1, click), (1, event("b", 3, 0, 5)), (0, event("c", 2, 9, 1))],
+            [(2, event("a", 2, 7, 10)), (2, event("a", 2, 8, 31)), (30, click), (30, event("c", 3, 0, 9))],
+            [(3, event("a", 2, 6, 20)), (3, event("a", 2, 5, 20)), (26, event("a", 2, 4, 29))]]
+    for run in runs:
+        (spark.createDataFrame([(0, 1, v, datetime(2026, 6, 1) + timedelta(hours=h)) for h, v in run],
+                               "part_no int, rec_offset long, value string, rec_ts timestamp")
+         .coalesce(1).write.mode("append").parquet(folder))
+        stream = topic.read_topic_files(spark, folder, schema=topic.TIMED_TOPIC_FILE_SCHEMA)
+        clicks.start_matches(clicks.matched_clicks(stream), out, ckpt, available_now=True).awaitTermination()
+    got = {r.sessionid: (r.advertisersid, r.seconds_to_click) for r in clicks.read_matches(spark, out).collect()}
+    assert got == {"a": (5, 10), "b": (None, None), "c": (None, None)}
