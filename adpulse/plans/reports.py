@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adpulse.operators import attribution, measures, reports
+from adpulse.operators import attribution, measures, reports, summaries, visits
+from adpulse.session import new_work_dir
+from adpulse.sinks.stores import store_days
 from adpulse.sources.dictionaries import scan_app_dict
-from adpulse.sources.tables import read_ad_log, read_table
+from adpulse.sources.tables import read_ad_log, read_output, read_table
 
 
 def app_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +81,45 @@ def scan_log_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_ad_log(spark, tables_dir)
     log.createOrReplaceTempView("log")
     return spark.table("log")
+
+
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, separated by half an hour without an event."""
+    return visits.user_visits(read_ad_log(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first day return on each later day."""
+    return visits.user_retention(read_ad_log(spark, tables_dir))
+
+
+def _stored(spark: SparkSession, rows: DataFrame, store: str | None, schema: str) -> DataFrame:
+    """All days of a store after ``rows``' days went in; without a store it is a new one."""
+    path = store or new_work_dir(spark, "daily")
+    store_days(rows, path)
+    return read_output(spark, path, StructType.fromDDL(schema))
+
+
+def new_reach_by_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Users that each advertiser reached per day, and how many of them for the first time.
+
+    The log's days are summarised into ``store``; the report covers all days
+    there, so a further day needs no earlier log.
+    """
+    rows = summaries.reach_summaries(read_ad_log(spark, tables_dir))
+    return summaries.new_reach(_stored(spark, rows, store, summaries.REACH_SUMMARY))
+
+
+def bid_price_quantiles(spark: SparkSession, tables_dir: str, store: str | None = None,
+                        first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Low, middle and high bid prices per app, over all stored days or from one day to another.
+
+    The log's days are summarised into ``store`` first.
+    """
+    rows = summaries.price_summaries(read_ad_log(spark, tables_dir), app_dictionary(spark, tables_dir))
+    days = _stored(spark, rows, store, summaries.PRICE_SUMMARY)
+    if first_day:
+        days = days.where(F.col("day") >= F.lit(first_day).cast("date"))
+    if last_day:
+        days = days.where(F.col("day") <= F.lit(last_day).cast("date"))
+    return summaries.price_quantiles(days)

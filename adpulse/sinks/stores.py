@@ -80,3 +80,9 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def upsert_app_dict(store: DataFrame, updates: DataFrame) -> DataFrame:
     """``[appid, appname]``: every update replaces the stored name, other ids stay."""
     return upsert_by_key(store.select("appid", "appname"), updates.select("appid", "appname"), ["appid"])
+
+
+def store_days(summaries: DataFrame, path: str) -> None:
+    """Put daily summaries into the store at ``path``, in place of the same days' earlier ones."""
+    (summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
