@@ -17,17 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.session import numbered, saved
+from adpulse.session import saved
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 4096
 SHARD_WORDS = 4_000_000
-BUCKET_ROWS = 1000
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -95,38 +94,81 @@ def block_owners(spark: SparkSession, blocks: list[int], shards: int, seed: int
             .select("_source", "_shard", F.explode(F.sequence("_low", F.col("_high") - 1)).alias("_b")))
 
 
-def _with_offsets(rows: DataFrame, count: int) -> DataFrame:
-    """Add ``_at``: words of the same source before each row, in its random order.
+def _before(*keys, order):
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    Running totals go up three steps (rows in a bucket, buckets in a group,
-    groups in a source), so no task sorts a whole source.
+
+def _sum_before(column: str, *keys, order) -> Column:
+    return F.coalesce(F.sum(column).over(_before(*keys, order=order)), F.lit(0))
+
+
+def _sized(docs: DataFrame, *payload: Column) -> DataFrame:
+    """``[doc_id, source, size, _text, *payload]``: words of every row, and a hash of its text."""
+    words = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
+    return docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("_text"), *payload)
+
+
+def _placed(docs: DataFrame, payload: tuple[Column, ...], weights: tuple[int, ...], share: float, most: float,
+            block_words: int, shard_words: int, seed: int) -> DataFrame:
+    """The rows of ``docs`` with what the mix takes of them and where that goes.
+
+    A source's documents are dealt into buckets of about one block.  Sizes
+    alone decide where every bucket starts in its source's stream and which
+    shards get it; then the rows meet their bucket, carrying ``payload`` along.
     """
-    buckets = max(1, -(-count // BUCKET_ROWS))
-    groups = max(1, int(buckets ** 0.5))
-    dealt = (rows.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
-             .withColumn("_group", F.pmod("_bucket", F.lit(groups))))
-
-    def before(*keys, order):
-        return (Window.partitionBy(*keys).orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, -1))
-
-    inside = dealt.withColumn("_in_bucket", F.coalesce(F.sum("size").over(
-        before("_source", "_group", "_bucket", order=["_order", "doc_id", "_text", "_row"])), F.lit(0)))
-    bucket = dealt.groupBy("_source", "_group", "_bucket").agg(F.sum("size").alias("_words"))
-    group = bucket.groupBy("_source", "_group").agg(F.sum("_words").alias("_words"))
-    group = group.select("_source", "_group", F.coalesce(F.sum("_words").over(
-        before("_source", order=["_group"])), F.lit(0)).alias("_in_source"))
-    bucket = bucket.select("_source", "_group", "_bucket", F.coalesce(F.sum("_words").over(
-        before("_source", "_group", order=["_bucket"])), F.lit(0)).alias("_in_group"))
-    starts = bucket.join(group, ["_source", "_group"])
-    return (inside.join(starts, ["_source", "_group", "_bucket"])
-            .withColumn("_at", F.col("_in_bucket") + F.col("_in_group") + F.col("_in_source"))
-            .drop("_bucket", "_group", "_in_bucket", "_in_group", "_in_source"))
+    spark = docs.sparkSession
+    light = saved(_sized(docs), "sizes")
+    found = light.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
+    sizes = [r["size"] for r in found]
+    goal = targets(sizes, weights, share, most)
+    blocks = [math.ceil(g / block_words) for g in goal]
+    shards = max(1, math.ceil(sum(goal) / shard_words))
+    sources = F.broadcast(spark.createDataFrame(
+        [(i, r["source"], r["size"], g, max(1, math.ceil(r["size"] / block_words)))
+         for i, (r, g) in enumerate(zip(found, goal))],
+        "_source int, _name string, source_size long, target double, _buckets long"))
+    groups = F.ceil(F.sqrt("_buckets"))
+    bucket = ["_source", "_group", "_bucket"]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return (rows.join(sources, F.col("source").eqNullSafe(F.col("_name")))
+                .withColumn("_order", F.xxhash64(F.coalesce("doc_id", "_text"), F.lit(seed)))
+                .withColumn("_bucket", F.pmod("_order", "_buckets"))
+                .withColumn("_group", F.pmod("_bucket", groups)))
+
+    # Running totals go up three steps (rows in a bucket, buckets in a group,
+    # groups in a source), so no task sorts a whole source.
+    starts = dealt(light).groupBy(*bucket, "source_size").agg(F.sum("size").alias("_words"))
+    group = starts.groupBy("_source", "_group").agg(F.sum("_words").alias("_words"))
+    group = group.select("_source", "_group", _sum_before("_words", "_source", order=["_group"]).alias("_in_source"))
+    starts = (starts.withColumn("_in_group", _sum_before("_words", "_source", "_group", order=["_bucket"]))
+              .join(group, ["_source", "_group"])
+              .select(*bucket, "source_size", (F.col("_in_group") + F.col("_in_source")).alias("_start")))
+    owners = block_owners(spark, blocks, shards, seed)
+    for name, start in (("first_shard", F.col("_start")), ("second_shard", F.col("_start") + F.col("source_size"))):
+        side = owners.select("_source", F.col("_shard").alias(name), "_b")
+        starts = starts.withColumn("_b", F.floor(start / block_words)).join(side, ["_source", "_b"], "left").drop("_b")
+
+    inside = dealt(_sized(docs, *payload)).withColumn(
+        "_inside", _sum_before("size", *bucket, order=["_order", "doc_id", "_text"]))
+    rows = (inside.join(starts.drop("source_size"), bucket)
+            .withColumn("_at", F.col("_start") + F.col("_inside")))
+
+    def part(start: Column) -> Column:
+        end = start + F.col("size")
+        nearer = start + end <= 2 * F.col("target")
+        return F.when(nearer & (end <= most * F.col("source_size")), F.col("size")).otherwise(F.lit(0).cast("long"))
+
+    rows = rows.withColumns({"first_taken": part(F.col("_at")),
+                             "second_taken": part(F.col("_at") + F.col("source_size"))})
+    return rows.withColumns({"first_shard": F.when(F.col("first_taken") > 0, F.col("first_shard")),
+                             "second_shard": F.when(F.col("second_taken") > 0, F.col("second_shard"))})
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE,
              most: float = MOST_REPEATS, block_words: int = BLOCK_WORDS,
-             shard_words: int = SHARD_WORDS, seed: int = SEED, row: str | None = None) -> DataFrame:
+             shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
     """What the mix takes from every document and where it puts it.
 
     Returns ``[doc_id, size, source_size, target, taken, first_taken,
@@ -136,62 +178,28 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     driver, as a list of weights does.  Every document is taken whole, 0 to
     ``most`` times; the one that its source's target falls into is taken if
     that ends nearer to the target and within ``most`` times the source's size.
-    The same rows give the same mix.  ``row`` names a column of ``docs`` that
-    is unique, which the plan then has as well.
+    The same rows give the same mix; rows that agree in id and text are alike to it.
     """
-    spark = docs.sparkSession
-    words = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
-    key = F.monotonically_increasing_id() if row is None else F.col(row)
-    rows = saved(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("_text"),
-                             key.alias("_row")), "sizes")
-    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
-    found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8", "surrogatepass")))
-    sizes = [r["size"] for r in found]
-    goal = targets(sizes, weights, share, most)
-    blocks = [math.ceil(g / block_words) for g in goal]
-    shards = max(1, math.ceil(sum(goal) / shard_words))
-    sources = spark.createDataFrame(
-        [(i, r["source"], r["size"], g) for i, (r, g) in enumerate(zip(found, goal))],
-        "_source int, _name string, source_size long, target double")
-    known = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name")))
-             .withColumn("_order", F.xxhash64(F.coalesce("doc_id", "_text"), F.lit(seed))))
-    placed = _with_offsets(known, sum(r["n"] for r in found))
-
-    def part(start):
-        end = start + F.col("size")
-        nearer = start + end <= 2 * F.col("target")
-        return F.when(nearer & (end <= most * F.col("source_size")), F.col("size")).otherwise(F.lit(0).cast("long"))
-
-    again = F.col("_at") + F.col("source_size")
-    out = placed.select("_row", "doc_id", "size", "source_size", "target", "_source",
-                        part(F.col("_at")).alias("first_taken"), part(again).alias("second_taken"),
-                        F.floor(F.col("_at") / block_words).alias("_b1"),
-                        F.floor(again / block_words).alias("_b2"))
-    # Blocks of a source go to the shards in stream order, which is random.
-    owners = block_owners(spark, blocks, shards, seed)
-    for name, block, taken in (("first_shard", "_b1", "first_taken"), ("second_shard", "_b2", "second_taken")):
-        side = owners.select("_source", F.col("_shard").alias("_s"), F.col("_b").alias(block))
-        out = (out.join(side, ["_source", block], "left")
-               .withColumn(name, F.when(F.col(taken) > 0, F.col("_s"))).drop("_s"))
-    return out.select(*([] if row is None else [F.col("_row").alias(row)]),
-                      "doc_id", "size", "source_size", "target",
-                      (F.col("first_taken") + F.col("second_taken")).alias("taken"),
-                      "first_taken", "second_taken", "first_shard", "second_shard")
+    return _placed(docs, (), weights, share, most, block_words, shard_words, seed).select(
+        "doc_id", "size", "source_size", "target", (F.col("first_taken") + F.col("second_taken")).alias("taken"),
+        "first_taken", "second_taken", "first_shard", "second_shard")
 
 
-def mixed_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE,
+                    most: float = MOST_REPEATS, block_words: int = BLOCK_WORDS,
+                    shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
     """The mix itself: ``docs``' own columns, a document as often as it is taken.
 
     Rows of one shard lie together in random order.  Each row is taken by
     itself, also where ids are repeated or missing.
     """
-    rows = numbered(docs)
-    texts = rows.select("row", *(F.col("doc")[c].alias(c) for c in ("doc_id", "source", "text")))
-    plan = plan_mix(texts, seed=seed, row="row", **options).select("row", F.explode(F.array(
+    row = F.struct(*(F.col("`{}`".format(c)) for c in docs.columns)).alias("_doc")
+    rows = _placed(docs, (row,), weights, share, most, block_words, shard_words, seed)
+    copies = F.filter(F.array(
         F.struct(F.col("first_taken").alias("taken"), F.col("first_shard").alias("shard"), F.lit(1).alias("turn")),
-        F.struct(F.col("second_taken").alias("taken"), F.col("second_shard").alias("shard"),
-                 F.lit(2).alias("turn")))).alias("copy")).where("copy.taken > 0")
-    name = F.coalesce("doc.doc_id", F.xxhash64("doc.text"))
-    return (rows.join(plan, "row").repartition("copy.shard")
-            .sortWithinPartitions("copy.shard", F.xxhash64(name, "copy.turn", F.lit(seed + 1)))
-            .select("doc.*"))
+        F.struct(F.col("second_taken").alias("taken"), F.col("second_shard").alias("shard"), F.lit(2).alias("turn"))),
+        lambda copy: copy["taken"] > 0)
+    return (rows.select("_doc", "_order", F.explode(copies).alias("_copy"))
+            .repartition("_copy.shard")
+            .sortWithinPartitions("_copy.shard", F.xxhash64("_order", "_copy.turn", F.lit(seed + 1)))
+            .select("_doc.*"))
