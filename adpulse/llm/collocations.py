@@ -12,6 +12,7 @@ bit only make them count more than needed; counts always go by the words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ CONTAINED_PERCENT = 80
 SCORE_UNITS = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 # Text whose phrases are counted together before they leave the task.
 COUNTED_BYTES = 8 << 20
 # Ranked first among a part of the phrases, so that no task sorts all of a language.
@@ -135,15 +136,19 @@ def _counted(lang: str, texts: list[bytes], longest: int, bitmap: np.ndarray,
 
 def phrase_counts(docs: DataFrame, longest: int, bitmap: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
     """``[lang, phrase, n]`` over all texts, see :func:`_counted`."""
-    shared = docs.sparkSession.sparkContext.broadcast((bitmap, before))
+    # Mostly zeros, so packed they take little room where they are sent and kept.
+    packed = [None if b is None else zlib.compress(b.tobytes(), 1) for b in (bitmap, before)]
+    shared = docs.sparkSession.sparkContext.broadcast(packed)
 
     def make():
+        bitmaps = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in shared.value]
+
         def work(part):
             texts, langs = utf8(part), part["lang"].to_pylist()
             out = [(pa.array([], pa.string()), pa.array([], pa.string()), pa.array([], pa.int64()))]
             for lang in sorted(set(langs)):
                 chosen = [t for t, own in zip(texts, langs) if own == lang]
-                for phrases, n in _counted(lang, chosen, longest, *shared.value):
+                for phrases, n in _counted(lang, chosen, longest, *bitmaps):
                     out.append((pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))),
                                 phrases.cast(pa.string()), pa.array(n, pa.int64())))
             return dict(zip(("lang", "phrase", "n"), map(pa.concat_arrays, zip(*out))))
