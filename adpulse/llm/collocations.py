@@ -36,7 +36,7 @@ UNKNOWN_LANGUAGE = "und"
 
 FILTER_BITS = 1 << 26
 # Text whose phrases are counted together before they leave the task.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 # Ranked first among a part of the phrases, so that no task sorts all of a language.
 RANKED_PARTS = 256
 
@@ -144,6 +144,8 @@ def phrase_counts(docs: DataFrame, longest: int, bitmap: np.ndarray, before: np.
         bitmaps = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in shared.value]
 
         def work(part):
+            # What the slice before this one needed goes back to the system.
+            pa.default_memory_pool().release_unused()
             texts, langs = utf8(part), part["lang"].to_pylist()
             out = [(pa.array([], pa.string()), pa.array([], pa.string()), pa.array([], pa.int64()))]
             for lang in sorted(set(langs)):
@@ -158,21 +160,30 @@ def phrase_counts(docs: DataFrame, longest: int, bitmap: np.ndarray, before: np.
     return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _bits_of(lang: str, phrases: list[str]) -> np.ndarray:
+    """The bit of every phrase, all of them laid out in one row with gaps."""
+    ids, words = tokens([p.encode("utf-8") for p in phrases])
+    starts = np.flatnonzero((ids >= 0) & np.append(True, ids[:-1] < 0))
+    ends = np.flatnonzero((ids >= 0) & np.append(ids[1:] < 0, True)) + 1
+    out, windows = np.zeros(len(starts), np.int64), Windows(lang, ids, words)
+    while True:
+        own = ends - starts == windows.length
+        out[own] = windows.bits()[starts[own]]
+        if windows.length >= (ends - starts).max():
+            return out
+        windows.longer()
+
+
 def _bit_positions(phrases: DataFrame) -> DataFrame:
-    """``[lang, phrase, bit]`` as the counting tasks see it."""
+    """``[bit]`` of every phrase, as the counting tasks see it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = []
-            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
-                words = pa.array(phrase.split(" "), pa.large_string())
-                window = Windows(lang, np.arange(len(words)), words)
-                for _ in range(len(words) - 1):
-                    window.longer()
-                bits.append(int(window.bits()[0]))
-            yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "phrase": batch["phrase"],
-                                              "bit": pa.array(bits, pa.int64())})
-
-    return phrases.select("lang", "phrase").mapInArrow(run, "lang string, phrase string, bit long")
+            langs = batch["lang"]
+            for lang in langs.unique().to_pylist():
+                own = batch["phrase"].filter(pc.equal(langs, lang)).to_pylist()
+                yield pa.RecordBatch.from_pydict({"bit": _bits_of(lang, own)})
+
+    return phrases.select("lang", "phrase").mapInArrow(run, "bit long")
 
 
 def _bitmap(bits: DataFrame) -> np.ndarray:
