@@ -69,3 +69,13 @@ def with_geohash(df: DataFrame, longitude: str = "longitude", latitude: str = "l
     ]
     known = F.col(longitude).isNotNull() & F.col(latitude).isNotNull()
     return coded.withColumn(out, F.when(known, F.concat(*chars))).drop("_gx", "_gy", "_gcode")
+
+
+def geohash_axes(geohash: Column) -> tuple[Column, Column]:
+    """Column and row of an 8-character cell on the 2^20 by 2^20 grid; NULL for any other text."""
+    digits = F.translate(geohash, GEOHASH_ALPHABET, "0123456789abcdefghijklmnopqrstuv")
+    bits = F.lpad(F.conv(digits, 32, 2), 2 * _CELL_BITS, "0")
+    valid = geohash.rlike(r"\A[{}]{{8}}\z".format(GEOHASH_ALPHABET))
+    # The bits of the two axes take turns, longitude first.
+    return tuple(F.when(valid, F.conv(F.regexp_replace(bits, "(.)(.)", own), 2, 10).cast("long"))
+                 for own in ("$1", "$2"))

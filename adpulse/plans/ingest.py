@@ -63,6 +63,11 @@ def ingest_text(spark: SparkSession, log_path: str, out_dir: str) -> tuple[str,
     return write_log(lines, out_dir), write_rejected(lines, out_dir)
 
 
+def ingest_log_files(spark: SparkSession, log_path: str, store: str) -> DataFrame:
+    """Ingest raw log files into new folders under ``store`` and read the typed log back."""
+    return spark.read.parquet(ingest_text(spark, log_path, store)[0])
+
+
 def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the lines that ingest drops to a new quarantine folder and read them back."""
     path = write_rejected(log_lines(spark, tables_dir), new_work_dir(spark, "ingest"))

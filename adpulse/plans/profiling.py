@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import has_device_id
-from adpulse.operators import audience, geo, identity, profiles, reports, tags
+from adpulse.operators import audience, geo, identity, keyword_sets as shared_keywords, nearest, profiles, reports, tags
+from adpulse.plans.ingest import ingest_text
 from adpulse.plans.reports import app_dictionary, published_app_dictionary
-from adpulse.sources.dictionaries import scan_stopwords
+from adpulse.sources.dictionaries import read_app_catalog_text, read_stopwords_text, scan_app_dict, scan_stopwords
 from adpulse.schema import USER_ID_COLUMNS
 from adpulse.session import saved
 from adpulse.sources.tables import read_ad_log, read_table
@@ -50,16 +51,19 @@ def profile_inputs(spark: SparkSession, tables_dir: str, dictionary: DataFrame,
     The log is read once: the ID columns, the generator inputs, the
     coordinates and the log columns to ``keep`` come from one pruned scan.
     """
-    log = read_ad_log(spark, tables_dir)
+    events = _named_events(read_ad_log(spark, tables_dir), dictionary, with_areas, keep)
+    areas = areas_by_cell(spark, tables_dir, cache) if with_areas else None
+    return ProfileInputs(events, stopword_set(spark, tables_dir), areas)
+
+
+def _named_events(log: DataFrame, dictionary: DataFrame, with_areas: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     needed = tags.generator_inputs(tags.DEFAULT_GENERATORS, keywords=True)
     needed = [c for c in needed if c != tags.DICT_NAME_COL]
     coords = ["long", "lat"] if with_areas else []
     events = identity.identified_events(log).select("user_id", *needed, *coords, *keep)
     if with_areas:
         events = geo.with_cells(events)
-    named = tags.with_dictionary_names(events, dictionary)
-    areas = areas_by_cell(spark, tables_dir, cache) if with_areas else None
-    return ProfileInputs(named, stopword_set(spark, tables_dir), areas)
+    return tags.with_dictionary_names(events, dictionary)
 
 
 def _one_tag(spark: SparkSession, tables_dir: str, generator: tags.TagGenerator) -> DataFrame:
@@ -172,6 +176,30 @@ def user_profiles_published_dict(spark: SparkSession, tables_dir: str) -> DataFr
                                        with_areas=False))
 
 
+def text_file_profile_job(spark: SparkSession, log_path: str, catalog: str, stopwords: str, store: str) -> DataFrame:
+    """Profiles without areas from plain text files: the raw log, the app catalog and the stop words.
+
+    The typed log and the rejected lines are written to new folders under
+    ``store``; folders that exist are an error.
+    """
+    typed, _ = ingest_text(spark, log_path, store)
+    dictionary = scan_app_dict(read_app_catalog_text(spark, catalog))
+    events = _named_events(spark.read.parquet(typed), dictionary, with_areas=False)
+    return _profiles_of(ProfileInputs(events, scan_stopwords(read_stopwords_text(spark, stopwords)), None))
+
+
+def keyword_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of keywords that many users share, to target related keywords together."""
+    return shared_keywords.keyword_sets(read_ad_log(spark, tables_dir), stopword_set(spark, tables_dir))
+
+
+def nearest_business_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The areas of the nearest cell that has some, for used cells without any."""
+    used = saved(geo.used_cells(assign_geo_cells(spark, tables_dir)), "used-cells")
+    known = geo.refresh_area_cache(used, area_cache(spark, tables_dir), extracted_answers(spark, tables_dir))
+    return nearest.nearest_areas(used, known)
+
+
 def lookalike_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who have not clicked but whose tags resemble those of users who have."""
     return audience.lookalike_audience(saved(user_profiles(spark, tables_dir), "profiles"),

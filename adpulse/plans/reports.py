@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adpulse.operators import attribution, measures, reports, summaries, visits
-from adpulse.session import new_work_dir
+from adpulse.operators import attribution, auctions, click_model, measures, paths, reports, summaries, visits
+from adpulse.session import new_work_dir, saved
 from adpulse.sinks.stores import store_days
 from adpulse.sources.dictionaries import scan_app_dict
 from adpulse.sources.tables import read_ad_log, read_output, read_table
@@ -123,3 +124,31 @@ def bid_price_quantiles(spark: SparkSession, tables_dir: str, store: str | None
     if last_day:
         days = days.where(F.col("day") <= F.lit(last_day).cast("date"))
     return summaries.price_quantiles(days)
+
+
+def bid_landscape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a bid at each price is to win, per ad platform."""
+    return auctions.bid_landscape(read_ad_log(spark, tables_dir))
+
+
+def path_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit for clicks, shared by all advertisers a user saw on the way."""
+    return paths.path_attribution(read_ad_log(spark, tables_dir))
+
+
+def click_prediction(spark: SparkSession, tables_dir: str, day: str = "2026-06-07",
+                     model: str | None = None) -> DataFrame:
+    """How likely each impression since ``day`` is to be clicked, learned from the days before.
+
+    The model is written to the new folder ``model``; :func:`score_clicks` uses it again.
+    """
+    path = model or new_work_dir(spark, "click-model")
+    shown = saved(click_model.impressions(read_ad_log(spark, tables_dir), day), "impressions")
+    click_model.learn_clicks(shown, day).save(path)
+    return click_model.predict_clicks(shown, PipelineModel.load(path), day)
+
+
+def score_clicks(spark: SparkSession, tables_dir: str, day: str, model: str) -> DataFrame:
+    """The same for impressions since ``day`` by a stored model, without learning."""
+    return click_model.predict_clicks(click_model.impressions(read_ad_log(spark, tables_dir), day),
+                                      PipelineModel.load(model), day)
