@@ -34,13 +34,19 @@ _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}")
 
+def _whole(words: str) -> re.Pattern[str]:
+    """One of the words or its plural, not inside another word; ``_`` joins names and ends a word too."""
+    return re.compile(r"(?<![^\W_])(?:" + words + r")s?(?![^\W_])", re.I)
+
+
 # Words that raise the score of a span near them.
 CONTEXT = {
-    "card": re.compile(r"card|visa|credit|debit|karte|carte|tarjeta", re.I),
-    "phone": re.compile(r"phone|\btel|call|mobile|fax|telefon|teléfono", re.I),
-    "iban": re.compile(r"iban|account|bank|konto|compte|cuenta", re.I),
-    "secret": re.compile(r"token|secret|password|passwd|api[ _-]?key|credential", re.I),
+    "card": _whole("card|visa|credit|debit|(?:kredit)?karten?|carte|tarjeta"),
+    "phone": _whole("(?:tele|cell|smart)?phone|tel|call|mobile|fax|telefon(?:nummer)?|telefono|teléfono"),
+    "iban": _whole("iban|account|bank|konto(?:nummer)?|compte|cuenta"),
+    "secret": _whole("token|secret|password|passwd|api[ _-]?key|credential"),
 }
+LONGEST_CONTEXT_WORD = 20
 
 
 def _digits(text: str) -> str:
@@ -119,6 +125,14 @@ def proposed_spans(text: str) -> Iterator[tuple[str, int, int, float]]:
         yield "secret", *m.span(), 0.5
 
 
+def has_context(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a telling word stands within ``CONTEXT_CHARS`` before or after a span."""
+    words, last = CONTEXT[kind], end + CONTEXT_CHARS
+    # Look a word further, so that none is taken for whole because the search ends in it.
+    return bool(words.search(text, max(0, start - CONTEXT_CHARS), start)) or any(
+        m.end() <= last for m in words.finditer(text, end, last + LONGEST_CONTEXT_WORD))
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The plain spans, and all spans; a further span never overlaps another."""
     def place(span: Span) -> tuple[int, int, int]:
@@ -130,8 +144,7 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     for _, a, b in plain:
         taken[a:b] = b"\1" * (b - a)
     for kind, a, b, score in proposed_spans(text):
-        words = CONTEXT[kind]
-        if words.search(text, max(0, a - CONTEXT_CHARS), a) or words.search(text, b, b + CONTEXT_CHARS):
+        if has_context(text, kind, a, b):
             score += 0.3
         if score < ACCEPTED:
             continue

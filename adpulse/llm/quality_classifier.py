@@ -70,11 +70,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[np
     return w[1:] / scale, float(w[0] - (w[1:] / scale) @ mean)
 
 
-def _posterior(sums: DataFrame, keys: list[str], prior: Column) -> DataFrame:
-    """Shrink each group's mean towards ``prior``.
+def _prior_weight(sums: DataFrame, prior: Column) -> float:
+    """How many documents the prior of a group counts for.
 
-    The prior's weight, in documents, comes from how far group means spread
-    beyond what their sizes explain (method of moments).
+    That comes from how far group means spread beyond what their sizes explain
+    (method of moments).
     """
     mean = F.col("good") / F.col("n")
     spread = sums.select(F.col("n").alias("n"), mean.alias("m"), prior.alias("p")).agg(
@@ -82,8 +82,12 @@ def _posterior(sums: DataFrame, keys: list[str], prior: Column) -> DataFrame:
         F.sum(F.col("p") * (1 - F.col("p"))).alias("within"), F.sum("n").alias("n"),
         F.sum(F.col("p") * (1 - F.col("p")) * F.col("n")).alias("total")).collect()[0]
     extra = max((spread["between"] or 0) - (spread["within"] or 0), 0.0)
-    weight = min((spread["total"] or 0) / extra, 1e6) if extra else 1e6
-    return sums.select(*keys, ((F.col("good") + weight * prior) / (F.col("n") + weight)).alias("site"))
+    return max(1e-6, min((spread["total"] or 0) / extra, 1e6)) if extra else 1e6
+
+
+def _shrunk(good: Column, n: Column, weight: float, prior: Column) -> Column:
+    """A group's mean, drawn towards ``prior`` the more the fewer documents it has."""
+    return (good + weight * prior) / (n + weight)
 
 
 def _logit(p: Column) -> Column:
@@ -98,7 +102,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, sites: tuple[str, str]
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  The text model is
     fitted on at most ``training_rows`` labelled documents, chosen by a hash of
     their id; without both kinds of label every text counts 0.5.  ``sites``
-    names the host and the section within it; NULL is a site of its own.
+    names the host and the section within it; NULL is a site of its own.  A site is
+    rated by its other documents, so one that is alone there has the rating of its host.
     ``kept`` is whether ``quality`` reaches 0.5.
     """
     rows = saved(document_features(docs, sites), "features")
@@ -120,11 +125,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, sites: tuple[str, str]
                                                    F.count(F.lit(1)).alias("n")), "sites")
     whole = sums.agg((F.sum("good") / F.sum("n")).alias("mean")).collect()[0]["mean"]
     overall = F.lit(0.5 if whole is None else whole)
-    hosts = _posterior(sums.groupBy(host).agg(F.sum("good").alias("good"), F.sum("n").alias("n")),
-                       [host], overall).withColumnRenamed("site", "_host_site")
-    sections = _posterior(sums.join(hosts, host), [host, section], F.col("_host_site"))
+    hosts = sums.groupBy(host).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    host_weight = _prior_weight(hosts, overall)
+    sections = sums.join(hosts.withColumnsRenamed({"good": "host_good", "n": "host_n"}), host)
+    section_weight = _prior_weight(
+        sections, _shrunk(F.col("host_good"), F.col("host_n"), host_weight, overall))
+    # What the other documents of the site say: its own text already counts by itself.
+    own = F.col("text_quality")
+    site = _shrunk(F.col("good") - own, F.col("n") - 1, section_weight,
+                   _shrunk(F.col("host_good") - own, F.col("host_n") - 1, host_weight, overall))
+    judged = join_unique(judged, sections, [host, section], ["doc_id"], "inner").withColumn("site", site)
     shifted = _logit(F.col("text_quality")) + _logit(F.col("site")) - _logit(overall)
-    return (join_unique(judged, sections, [host, section], ["doc_id"], "inner")
-            .select("doc_id", "text_quality", F.col("site").alias("site_quality"),
-                    (1 / (1 + F.exp(-shifted))).alias("quality"))
-            .withColumn("kept", F.col("quality") >= 0.5))
+    return judged.select("doc_id", "text_quality", F.col("site").alias("site_quality"),
+                         (1 / (1 + F.exp(-shifted))).alias("quality")).withColumn("kept", F.col("quality") >= 0.5)

@@ -47,6 +47,8 @@ def test_added_spans():
     cases = {"4111111111111111 4111111111111111": ["card", "card"], "pay to GB82 WEST 1234 5698 7654 32": ["iban"],
              "call 212-555-0147 now": ["phone"], "part 212-555-0147 now": [],
              "212-555-0143 (mobile)": ["phone"], "212-555-0143" + " so" * 14 + " mobile": [],
+             "specifically 212-555-0147": [], "212-555-0143 callous": [],
+             "212-555-0143" + " so" * 12 + " callous": [], "home_phone 212-555-0147": ["phone"],
              'token = "1eb9c654e721b4f812088970e66a6345"': ["secret"], "1eb9c654e721b4f812088970e66a6345": []}
     for text, kinds in cases.items():
         assert [s[0] for s in pii.find_spans(text)[1]] == kinds, text

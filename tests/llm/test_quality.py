@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from adpulse.llm import quality_classifier, quality_rules
 from helpers_llm import documents, odd_texts
 
@@ -84,3 +86,44 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_classifier.classify_quality(documents(spark, []), labels).collect() == []
     unknown = quality_classifier.classify_quality(documents(spark, texts[:3]), labels.limit(0)).collect()
     assert {round(r.text_quality, 6) for r in unknown} == {0.5}
+
+
+def plain_site_ratings(rows):
+    """Site ratings of ``(host, section, text quality)`` rows, each document's own text left out."""
+    overall = sum(p for *_, p in rows) / len(rows)
+
+    def groups(size):
+        out = {}
+        for row in rows:
+            out.setdefault(row[:size], []).append(row[-1])
+        return out
+
+    def weight(of, prior):
+        within = sum(prior(g) * (1 - prior(g)) for g in of)
+        between = sum(len(own) * (sum(own) / len(own) - prior(g)) ** 2 for g, own in of.items())
+        total = sum(prior(g) * (1 - prior(g)) * len(own) for g, own in of.items())
+        return min(total / (between - within), 1e6) if between > within else 1e6
+
+    hosts, sections = groups(1), groups(2)
+    host_weight = weight(hosts, lambda g: overall)
+
+    def host_rating(host, without=()):
+        own = hosts[host]
+        return (sum(own) - sum(without) + host_weight * overall) / (len(own) - len(without) + host_weight)
+
+    section_weight = weight(sections, lambda g: host_rating(g[:1]))
+    return [(sum(sections[row[:2]]) - row[2] + section_weight * host_rating(row[:1], row[2:]))
+            / (len(sections[row[:2]]) - 1 + section_weight) for row in rows]
+
+
+def test_site_ratings_match_plain_version(spark):
+    """Sites of one and of many documents, NULL ones, repeated and very long texts."""
+    rnd = random.Random(4)
+    hosts = [None, "alone", *(rnd.choice("aaab") for _ in range(120))]
+    texts = [prose(rnd) if (h == "a") == (rnd.random() < 0.9) else junk(rnd) for h in hosts]
+    texts[5], texts[6], texts[7] = texts[4], texts[4], " ".join([texts[8]] * 300)
+    docs = documents(spark, texts, hosts)
+    labels = spark.createDataFrame([(i, int(h == "a"), 0) for i, h in enumerate(hosts)], "doc_id long, quality int, toxic int")
+    got = sorted(quality_classifier.classify_quality(docs, labels).collect())
+    want = plain_site_ratings([(h, "en", r.text_quality) for h, r in zip(hosts, got)])
+    assert [r.site_quality for r in got] == pytest.approx(want, abs=1e-9)
