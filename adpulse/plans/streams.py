@@ -1,7 +1,8 @@
 """Streaming jobs over the recorded log topic, the table ``stream_records``.
 
 Each job replays the topic as archived files.  The resumable ones take its
-first half, stop, and continue from their checkpoint when the rest arrives.
+first half, stop, and continue from their checkpoint when the rest arrives;
+each half is one micro-batch, so a long topic takes larger batches, not more.
 For a live topic, pass the stream of ``topic.read_kafka_topic`` to the same
 functions.
 """
@@ -19,6 +20,10 @@ from adpulse.session import new_work_dir
 from adpulse.sources.tables import read_output, read_table
 from adpulse.streaming import archive, clicks, topic
 
+# Records of one topic partition in a file that is read together with others:
+# enough for few files, and few enough for many tasks to share a long topic.
+RECORDS_PER_FILE = 5_000
+
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole topic through rate-limited micro-batches into a file sink."""
@@ -37,8 +42,8 @@ def _replay_in_two_runs(spark: SparkSession, tables_dir: str, start: Callable[[D
     records = archive.with_positions(read_table(spark, tables_dir, "stream_records"))
     early = F.col("_pos") * 2 < F.col("_n")
     for half in (records.where(early), records.where(~early)):
-        archive.publish(half, folder)
-        start(topic.read_topic_files(spark, folder, schema=schema)).awaitTermination()
+        archive.publish(half, folder, RECORDS_PER_FILE)
+        start(topic.read_topic_files(spark, folder, None, schema)).awaitTermination()
 
 
 def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,17 +60,20 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, partitions:
                                 F.col("timestamp").alias("rec_ts"))
 
 
-def read_topic_files(spark: SparkSession, path: str, files_per_batch: int = 1,
+def read_topic_files(spark: SparkSession, path: str, files_per_batch: int | None = 1,
                      schema: StructType = TOPIC_FILE_SCHEMA) -> DataFrame:
     """``[part_no, rec_offset, value]`` of archived topic files, oldest first.
 
     Each file holds at most ``RECORDS_PER_PARTITION`` records of any one
     partition, so ``files_per_batch = 1`` keeps the same per-partition cap
-    as the Kafka reader.  Only the columns of ``schema`` are read.
+    as the Kafka reader.  ``None`` takes all files that have arrived at once:
+    files written by one job have no order, so a job that forgets what is old
+    must not see them one after another.  Only the columns of ``schema`` are read.
     """
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", str(files_per_batch))
-            .parquet(path).select(*schema.names))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(path).select(*schema.names)
 
 
 def start_ingest(stream: DataFrame, sink_path: str, checkpoint_path: str,

@@ -57,6 +57,22 @@ def test_replay_keeps_the_limit_of_each_batch(spark, scratch_dir):
     assert sum(sizes) == 1500 and max(sizes) == topic.RECORDS_PER_PARTITION
 
 
+def test_long_topic_takes_no_more_batches(spark, scratch_dir):
+    length = 4 * topic.RECORDS_PER_PARTITION
+    (spark.range(length).select(F.lit(0).alias("part_no"), F.col("id").alias("rec_offset"),
+                                F.lit(None).cast("string").alias("rec_key"), F.col("id").cast("string").alias("value"),
+                                F.current_timestamp().alias("rec_ts"))
+     .write.parquet(os.path.join(scratch_dir, "stream_records.parquet")))
+    batches = []
+
+    def start(stream):
+        return (stream.writeStream.foreachBatch(lambda batch, _: batches.append([r.rec_offset for r in batch.collect()]))
+                .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start())
+
+    streams._replay_in_two_runs(spark, scratch_dir, start)
+    assert [sorted(b) for b in batches] == [[*range(length // 2)], [*range(length // 2, length)]]
+
+
 def test_resent_messages_count_once_across_restarts(spark, scratch_dir):
     folder, out, ckpt = (os.path.join(scratch_dir, x) for x in ("topic", "out", "ckpt"))
     won = {"advertisersid": "7", "adorderid": "3", "winprice": "1500", "adpayment": "500", "iseffective": "1",
