@@ -4,10 +4,14 @@ Each session keeps its recent impressions and clicks in the state store.  A
 click is reported as soon as it arrives, and again whenever an impression that
 comes later explains it better; readers take the newest report.  So no click
 waits for the stream to go on, and none is missing at its end.
+
+There are many sessions with few messages each, and every column costs time for
+every session, so messages and reports go to and from Python as one JSON text.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -70,14 +74,13 @@ def _session(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) ->
 
     before = matches()
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            if row.message in old:
+        for event in map(json.loads, batch["event"]):
+            message, clicked, second, advertiser, arrival, written = event.values()
+            if message in old:
                 continue
-            second = None if pd.isna(row.second) else int(row.second)
-            arrival = int(row.arrival)
-            if row.message in known:
-                arrival = min(arrival, known[row.message][3])
-            known[int(row.message)] = (bool(row.clicked), second, int(row.advertisersid), arrival, row.requestdate)
+            if message in known:
+                arrival = min(arrival, known[message][3])
+            known[message] = (clicked, second, advertiser, arrival, written)
     after = matches()
 
     # Nothing that arrives from now on can match what is older than this.
@@ -91,9 +94,7 @@ def _session(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) ->
         first = min(own[3] for own in known.values()) // 1000 + ARRIVAL_SECONDS * 1000
         state.setTimeoutTimestamp(max(first, state.getCurrentWatermarkMs()) + 1)
     if rows:
-        # Object columns, so that a missing advertiser is not a fraction.
-        yield pd.DataFrame(rows, columns=MATCH_SCHEMA.names, dtype=object).astype(
-            {"message": "int64", "advertisersid": "Int32", "seconds_to_click": "Int64"})
+        yield pd.DataFrame({"report": [json.dumps(dict(zip(MATCH_SCHEMA.names, row))) for row in rows]})
 
 
 def matched_clicks(stream: DataFrame) -> DataFrame:
@@ -110,11 +111,13 @@ def matched_clicks(stream: DataFrame) -> DataFrame:
              .select(F.col("value").alias("line"), "rec_ts", F.xxhash64("value").alias("message")))
     typed = raw_log.cast_log_columns(timed, keep=("message", "rec_ts")).where(impression() | click())
     second = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', to_timestamp_ntz(_second))")
+    event = F.struct("message", click().alias("clicked"), second.alias("second"), "advertisersid",
+                     F.unix_micros("rec_ts").alias("arrival"), "requestdate")
     rows = (typed.withColumn("_second", request_second())
-            .select("sessionid", "message", click().alias("clicked"), second.alias("second"), "advertisersid",
-                    F.unix_micros("rec_ts").alias("arrival"), "requestdate", "rec_ts"))
-    return rows.groupBy("sessionid").applyInPandasWithState(
-        _session, MATCH_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+            .select("sessionid", F.to_json(event, {"ignoreNullFields": "false"}).alias("event"), "rec_ts"))
+    reports = rows.groupBy("sessionid").applyInPandasWithState(
+        _session, "report string", STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    return reports.select(F.from_json("report", MATCH_SCHEMA).alias("r")).select("r.*")
 
 
 def start_matches(reports: DataFrame, out_path: str, checkpoint_path: str,

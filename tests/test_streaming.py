@@ -126,3 +126,24 @@ def test_clicks_find_impressions_that_arrive_later(spark, scratch_dir):
         clicks.start_matches(clicks.matched_clicks(stream), out, ckpt, available_now=True).awaitTermination()
     got = {r.sessionid: (r.advertisersid, r.seconds_to_click) for r in clicks.read_matches(spark, out).collect()}
     assert got == {"a": (5, 10), "b": (None, None), "c": (None, None)}
+
+
+def test_long_topic_loses_no_clicks(spark, scratch_dir):
+    # Twenty days of arrivals, one click in every 30 hours.
+    fields = {"requestmode": "3", "iseffective": "1", "requestdate": "2026-06-01 \"10\\:00"}
+    rest = ",".join(fields.get(name, "") for name, _ in LOG_COLUMNS[1:-1]) + ",1"
+    n = F.col("id")
+    (spark.range(16 * topic.RECORDS_PER_PARTITION)
+     .select(F.lit(0).alias("part_no"), n.alias("rec_offset"), F.lit(None).cast("string").alias("rec_key"),
+             F.when(n % topic.RECORDS_PER_PARTITION == 0, F.concat(n.cast("string"), F.lit("," + rest))).alias("value"),
+             F.timestamp_seconds(1_780_000_000 + n * 360).alias("rec_ts"))
+     .write.parquet(os.path.join(scratch_dir, "stream_records.parquet")))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = streams.stream_click_join(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(int(r.sessionid) for r in got) == [*range(0, 16 * topic.RECORDS_PER_PARTITION, topic.RECORDS_PER_PARTITION)]
+    assert {(r.click_time, r.advertisersid, r.seconds_to_click) for r in got} == {(fields["requestdate"], None, None)}
