@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.dates import request_second
 from adpulse.operators.joins import join_unique
 from adpulse.operators.measures import click, impression
+from adpulse.session import new_work_dir
 
 # Where an ad was shown, and whose it was; each has few different values.
 FEATURES = ("advertisersid", "adplatformproviderid", "adspacetype", "client", "networkmannername", "hour")
@@ -40,12 +41,16 @@ def impressions(log: DataFrame, day: str) -> DataFrame:
                          follows("last_before").alias("clicked_before"))
 
 
-def learn_clicks(shown: DataFrame, day: str) -> PipelineModel:
+def learn_clicks(shown: DataFrame, day: str, path: str | None = None) -> PipelineModel:
     """A logistic regression over the impressions and clicks before ``day``.
 
     Equal impressions are counted first, so learning does not go over the log
     again and again.  One invented impression, half clicked and half not, keeps
     the answer between 0 and 1 when the earlier days are empty or all alike.
+
+    The model is written to the new folder ``path``, by default one in the work
+    folder, and read back: a model just fitted keeps its session, which cannot be
+    sent to tasks once a query has been observed.
     """
     label = F.col("clicked_before").cast("double")
     counted = (shown.where(F.col("second") < day).groupBy(*FEATURES, label.alias("label"))
@@ -54,7 +59,9 @@ def learn_clicks(shown: DataFrame, day: str) -> PipelineModel:
     hasher = FeatureHasher(inputCols=list(FEATURES), categoricalCols=list(FEATURES),
                            numFeatures=HASHED_FEATURES, outputCol="features")
     learner = LogisticRegression(regParam=PENALTY, weightCol="weight", standardization=False)
-    return Pipeline(stages=[hasher, learner]).fit(counted.unionByName(halves, allowMissingColumns=True))
+    path = path or new_work_dir(shown.sparkSession, "click-model")
+    Pipeline(stages=[hasher, learner]).fit(counted.unionByName(halves, allowMissingColumns=True)).save(path)
+    return PipelineModel.load(path)
 
 
 def predict_clicks(shown: DataFrame, model: PipelineModel, day: str) -> DataFrame:

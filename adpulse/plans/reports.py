@@ -142,10 +142,8 @@ def click_prediction(spark: SparkSession, tables_dir: str, day: str = "2026-06-0
 
     The model is written to the new folder ``model``; :func:`score_clicks` uses it again.
     """
-    path = model or new_work_dir(spark, "click-model")
     shown = saved(click_model.impressions(read_ad_log(spark, tables_dir), day), "impressions")
-    click_model.learn_clicks(shown, day).save(path)
-    return click_model.predict_clicks(shown, PipelineModel.load(path), day)
+    return click_model.predict_clicks(shown, click_model.learn_clicks(shown, day, model), day)
 
 
 def score_clicks(spark: SparkSession, tables_dir: str, day: str, model: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adpulse.operators import click_model
@@ -45,3 +46,15 @@ def test_nothing_to_learn_from(spark):
     shown = click_model.impressions(read_ad_log(spark, tables("sf0.001")), "2026-01-01")
     model = click_model.learn_clicks(shown, "2026-01-01")
     assert all(0 < r.click_probability < 1 for r in click_model.predict_clicks(shown, model, "2026-01-01").collect())
+
+
+def test_predicts_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    shown = spark.createDataFrame(
+        [("a", DAY + " 10:00:00", 1, 2, 3, 1, "Wifi", "10", False, False)],
+        "sessionid string, second string, advertisersid int, adplatformproviderid int, adspacetype int, "
+        "client int, networkmannername string, hour string, clicked boolean, clicked_before boolean")
+    rows = click_model.predict_clicks(shown, click_model.learn_clicks(shown, DAY), DAY).collect()
+    assert [r.sessionid for r in rows] == ["a"] and 0 < rows[0].click_probability < 1
