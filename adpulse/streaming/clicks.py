stream_click_join: run no micro-batches without messages

Symptom: stream_click_join spent 4158 CPU seconds per GB of input, most of it in Python calls made for each session.
Evidence: Each micro-batch with messages was followed by one without any. It called Python for every session with old messages, took about as long and had nothing to report (stages of 5 and 16 task seconds, beside 12 and 13 for the messages).
Fix: start_matches switches these extra micro-batches off for its query. Old messages are forgotten in the next micro-batch that has messages; on an idle topic they wait until then. Matches are the same.
Effect: at 1 GB of input CPU 949 -> 601 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2403 -> 1817 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 890 -> 596 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -31,6 +31,7 @@ from adpulse.streaming.topic import TRIGGER_INTERVAL
 ARRIVAL_SECONDS = 24 * 3600
 # Partitions of the topic may be this far apart.
 PARTITION_DELAY = "2 days"
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 MATCH_SCHEMA = StructType([
     StructField("sessionid", StringType()), StructField("message", LongType()),
@@ -122,7 +123,12 @@ def matched_clicks(stream: DataFrame) -> DataFrame:
 
 def start_matches(reports: DataFrame, out_path: str, checkpoint_path: str,
                   trigger_interval: str = TRIGGER_INTERVAL, available_now: bool = False) -> StreamingQuery:
-    """Keep all reports in ``out_path``, a batch that is repeated after a stop only once."""
+    """Keep all reports in ``out_path``, a batch that is repeated after a stop only once.
+
+    Old messages are forgotten while new ones are taken in.  Spark would also
+    run a micro-batch without messages for it after each one with messages, at
+    nearly the same cost and with nothing to report, so that is switched off.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -132,7 +138,14 @@ def start_matches(reports: DataFrame, out_path: str, checkpoint_path: str,
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=trigger_interval)
-    return writer.start()
+    # The query takes over the session's settings as it starts.
+    conf = reports.sparkSession.conf
+    before = conf.get(NO_DATA_BATCHES)
+    conf.set(NO_DATA_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        conf.set(NO_DATA_BATCHES, before)
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:

@@ -128,6 +128,26 @@ def test_clicks_find_impressions_that_arrive_later(spark, scratch_dir):
     assert got == {"a": (5, 10), "b": (None, None), "c": (None, None)}
 
 
+def test_old_messages_are_forgotten_without_batches_of_their_own(spark, scratch_dir):
+    folder, out, ckpt = (os.path.join(scratch_dir, x) for x in ("topic", "out", "ckpt"))
+    shown = {"requestmode": "2", "iseffective": "1", "requestdate": "2026-06-01 10:00:00"}
+    rest = ",".join(shown.get(name, "") for name, _ in LOG_COLUMNS[1:-1]) + ",1"
+    setting = spark.conf.get(clicks.NO_DATA_BATCHES)
+    runs = []
+    # Each run: sessions and the day on which they arrive.
+    for arrivals in ([("a", 1), ("b", 5)], [("c", 6)]):
+        (spark.createDataFrame([(0, 1, session + "," + rest, datetime(2026, 6, day)) for session, day in arrivals],
+                               "part_no int, rec_offset long, value string, rec_ts timestamp")
+         .coalesce(1).write.mode("append").parquet(folder))
+        stream = topic.read_topic_files(spark, folder, schema=topic.TIMED_TOPIC_FILE_SCHEMA)
+        query = clicks.start_matches(clicks.matched_clicks(stream), out, ckpt, available_now=True)
+        query.awaitTermination()
+        runs.append([(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress])
+    # The second run takes in session c and forgets the message of session a.
+    assert runs == [[(2, 2)], [(1, 2)]]
+    assert spark.conf.get(clicks.NO_DATA_BATCHES) == setting
+
+
 def test_long_topic_loses_no_clicks(spark, scratch_dir):
     # Twenty days of arrivals, one click in every 30 hours.
     fields = {"requestmode": "3", "iseffective": "1", "requestdate": "2026-06-01 \"10\\:00"}
