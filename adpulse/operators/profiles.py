profile_backfill_job: move tag counts once less before packing

Symptom: profile_backfill_job shuffled 243 MB over 40 MB of input.
Evidence: Tag counts crossed the network three times, 78, 76 and 75 MB: to count tags and map cells, to merge area tags, and to pack each user's day. The last two can share one shuffle.
Fix: With together=True, user_profiles moves the merged counts by user and day alone, and packing finds them in place. Events are still counted by tag before that, so a user with very many events sends one count per tag and map cell. No other job uses the new argument. Profiles are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 594 s, shuffle 2.65 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 504 -> 604 MB; at 6 GB of input CPU 2436 -> 2255 s, shuffle 16.36 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 593 -> 629 s, shuffle 2.65 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 504 -> 604 MB.

@@ -54,7 +54,7 @@ def event_tag_rows(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas
 
 
 def user_profiles(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas | None,
-                  key: str = "user_id", generators=tags.DEFAULT_GENERATORS) -> DataFrame:
+                  key: str = "user_id", generators=tags.DEFAULT_GENERATORS, together: bool = False) -> DataFrame:
     """``[key, tag, weight]``: occurrences summed per key and tag.
 
     The events are read once: each event's tags and its map cell are
@@ -62,6 +62,10 @@ def user_profiles(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas
     aggregation.  Only then are cell counts joined to the cell areas, so the
     join sees distinct (key, cell) pairs instead of every event; a second
     keyed sum merges area tags with equal tag texts.
+
+    With ``together``, that sum moves each key's counts to one task, so packing
+    the profiles moves nothing again.  By then a key has one count per tag and
+    map cell, however many events it had.
     """
     extra = F.array(F.col("geohash")) if areas is not None else None
     items = tags.event_items(events, [key], stopwords, generators, extra=extra, extra_name="_cell")
@@ -70,9 +74,10 @@ def user_profiles(events: DataFrame, stopwords: DataFrame, areas: geo.CellAreas
         return counted.select(key, "tag", F.col("_n").alias("weight"))
     joined = _join_areas(counted, areas, "_cell", spread=[key, "tag"])
     names = F.when(F.col("tag").isNotNull(), F.array(F.col("tag"))).otherwise(F.col("areas"))
-    return (joined.select(key, "_n", F.explode(names).alias("tag"))
-            .where(not_blank(F.col("tag")))
-            .groupBy(key, "tag").agg(F.sum("_n").cast("long").alias("weight")))
+    named = joined.select(key, "_n", F.explode(names).alias("tag")).where(not_blank(F.col("tag")))
+    if together:
+        named = named.repartition(key)
+    return named.groupBy(key, "tag").agg(F.sum("_n").cast("long").alias("weight"))
 
 
 def serialize_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:

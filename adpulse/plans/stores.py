@@ -65,7 +65,7 @@ def profile_backfill_job(spark: SparkSession, tables_dir: str, store: str | None
     day = F.date_format(request_day(), "yyyyMMdd")
     events = (inp.events.withColumn("_owner", F.struct("user_id", day.alias("day")))
               .where(F.col("_owner.day").isNotNull()))
-    by_day = profiles.user_profiles(events, inp.stopwords, inp.areas, key="_owner")
+    by_day = profiles.user_profiles(events, inp.stopwords, inp.areas, key="_owner", together=True)
     packed = profiles.serialize_profiles(by_day, key="_owner").select("_owner.*", "tags")
     return stores.upsert_profiles(spark, _store_path(spark, tables_dir, store), packed)
 

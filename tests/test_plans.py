@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from adpulse.operators import profiles
 from adpulse.plans import profiling, reports
 from conftest import tables
 
@@ -35,6 +36,13 @@ def test_profiles_run_without_python(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_packing_moves_no_counts_again(spark):
+    inp = profiling.profile_inputs(spark, tables("sf0.001"), reports.app_dictionary(spark, tables("sf0.001")))
+    counts = profiles.user_profiles(inp.events, inp.stopwords, inp.areas, together=True)
+    plan = _plan(profiles.serialize_profiles(counts))
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 2
+
+
 def test_missing_cells_are_found_without_sorting_events(spark):
     plan = _plan(profiling.area_cache_missing_cells(spark, tables("sf0.001")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from adpulse.operators import graph, identity, profiles, tags
+from itertools import product
+
+from adpulse.operators import geo, graph, identity, profiles, tags
 from test_measures_and_reports import log_rows
 
 
@@ -67,3 +69,18 @@ def test_shuffled_area_join_matches_broadcast(spark):
         a = Counter(tuple(r) for r in fn(inp.events, inp.stopwords, shuffled).collect())
         b = Counter(tuple(r) for r in fn(inp.events, inp.stopwords, small).collect())
         assert a == b and len(a) > 0
+
+
+def test_odd_areas_and_keys_count_like_other_tags(spark):
+    # made-up events: repeated, without a cell, in an unknown cell, without a user
+    events = spark.createDataFrame(
+        [("u", "p", "c1"), ("u", "p", "c1"), ("u", " ", None), ("v", None, "c2"), ("w", "p", "c3"), (None, "p", "c1")],
+        "user_id string, provincename string, geohash string").selectExpr("*", "cast(null as string) keywords")
+    frame = spark.createDataFrame([("c1", ["x", "x", " ", None, "ZPp"]), ("c2", [None])],
+                                  "geohash string, areas array<string>")
+    words = spark.createDataFrame([], "word string")
+    for small, together in product((True, False), repeat=2):
+        got = profiles.user_profiles(events, words, geo.CellAreas(frame, small), generators=(tags.PROVINCE,),
+                                     together=together)
+        assert {(r.user_id, r.tag): r.weight for r in got.collect()} == {
+            ("u", "ZPp"): 4, ("u", "x"): 4, ("w", "ZPp"): 1, (None, "ZPp"): 2, (None, "x"): 2}
